@@ -40,6 +40,16 @@ def labelled_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return _prepare_labelled(read_table(spark, folder, "corpus_lines"))
 
 
+def prepare_labelled_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled corpus of both files, neutral rows dropped, label 0.0 or 1.0."""
+    return labelled_corpus(spark, folder)
+
+
+def prepare_emoticon_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The emoticon-labelled corpus of distinct stripped texts."""
+    return emoticon_corpus(spark, folder)
+
+
 def parse_labelled_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment (0, 2 or 4) and text of every well-formed labelled line."""
     return _parse_csv(read_table(spark, folder, "corpus_lines"))

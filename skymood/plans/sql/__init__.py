@@ -2,15 +2,42 @@
 
 Each ``<query>.sql`` file in this folder states the result of the query of
 that name over the raw tables, registered as views under their table names.
+Emoticon tests appear as ``:positive_pattern``, ``:negative_pattern`` and
+``:all_terms_pattern``; they are filled with regular expressions built from
+the lexicon, so the lexicon is stated once.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
+from skymood.functions.lexicon import ALL_TERMS, NEGATIVE_TERMS, POSITIVE_TERMS
+
 _HERE = Path(__file__).parent
 
 
+def terms_regex(terms) -> str:
+    """A regular expression (RE2 syntax) matching any term as a literal."""
+    singles = sorted({t for t in terms if len(t) == 1})
+    parts = ["[" + "".join(f"\\x{{{ord(t):X}}}" for t in singles) + "]"] if singles else []
+    parts += [re.escape(t) for t in terms if len(t) != 1]
+    return "|".join(parts)
+
+
+PLACEHOLDERS = {
+    ":positive_pattern": terms_regex(POSITIVE_TERMS),
+    ":negative_pattern": terms_regex(NEGATIVE_TERMS),
+    ":all_terms_pattern": terms_regex(ALL_TERMS),
+}
+
+
+def _fill(sql: str) -> str:
+    for key, value in PLACEHOLDERS.items():
+        sql = sql.replace(key, value)
+    return sql
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> SQL text, for every statement in this folder."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return {p.stem: _fill(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}
