@@ -111,29 +111,41 @@ def corpus_label_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- training ----------------------------------------------------------------
 
-def _metrics_row(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    n_train = train.count()
-    metrics = binary_metrics(score(test, model))
-    return metrics.select(F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "accuracy",
-                          "area_under_roc", "area_under_pr")
+METRICS_SCHEMA = ("n_train bigint, n_test bigint, accuracy double, area_under_roc double, "
+                  "area_under_pr double")
+
+
+def _fit_and_evaluate(spark: SparkSession, corpus: DataFrame, is_train):
+    """Fit on the rows where ``is_train`` holds, evaluate on the others.
+
+    The corpus is persisted for the duration: model fitting makes several
+    passes over its input, and without the cache each pass would redo the
+    parsing and deduplication. The one-row metrics are computed before the
+    cache is released.
+    """
+    corpus = corpus.withColumn("_train", is_train).persist()
+    try:
+        train = corpus.where("_train").drop("_train")
+        test = corpus.where(~F.col("_train")).drop("_train")
+        model = fit_sentiment(train)
+        n_train = train.count()
+        m = binary_metrics(score(test, model)).first()
+        row = (n_train, m["n_test"], m["accuracy"], m["area_under_roc"], m["area_under_pr"])
+    finally:
+        corpus.unpersist()
+    return model, spark.createDataFrame([row], METRICS_SCHEMA)
 
 
 def train_emoticon_model(spark: SparkSession, folder: str, seed: int = SPLIT_SEED):
     """Fit on a seeded 90/10 split of the emoticon corpus; returns (model, metrics)."""
     corpus = assign_split(emoticon_corpus(spark, folder), ["raw_text"], (0.9, 0.1), seed)
-    train = corpus.where(F.col("part") == "train").drop("part")
-    test = corpus.where(F.col("part") == "test").drop("part")
-    model = fit_sentiment(train)
-    return model, _metrics_row(model, train, test)
+    return _fit_and_evaluate(spark, corpus, F.col("part") == "train")
 
 
 def train_labelled_model(spark: SparkSession, folder: str):
     """Fit on the labelled training file, evaluate on the test file."""
-    corpus = labelled_corpus(spark, folder)
-    train = corpus.where(F.col("source") == "training")
-    test = corpus.where(F.col("source") == "test")
-    model = fit_sentiment(train)
-    return model, _metrics_row(model, train, test)
+    corpus = labelled_corpus(spark, folder).where(F.col("source").isin("training", "test"))
+    return _fit_and_evaluate(spark, corpus, F.col("source") == "training")
 
 
 def _save_emoticon(spark: SparkSession, folder: str, path: str) -> None:

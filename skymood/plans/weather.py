@@ -139,6 +139,15 @@ def split_observations(spark: SparkSession, folder: str, seed: int = SPLIT_SEED)
     return train, test
 
 
+def train_weather_model(spark: SparkSession, folder: str, max_iter: int = 1000,
+                        tol: float = 0.01, seed: int = SPLIT_SEED) -> DataFrame:
+    """Fit scaler and network on 90% of the valid rows, report the holdout
+    RMSE next to that of predicting the training mean, and save the model."""
+    model, train, test = _fit_weather(spark, folder, max_iter, tol, seed)
+    save_model(model, model_path(spark, WEATHER_MODEL, folder))
+    return _weather_metrics(model, train, test)
+
+
 def _fit_weather(spark, folder, max_iter, tol, seed):
     train, test = split_observations(spark, folder, seed)
     model = weather_pipeline(max_iter, tol, seed).fit(train)

@@ -17,7 +17,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from skymood.functions.geo import EUROPE, Box
 from skymood.functions.time import forecast_cycle
@@ -47,42 +46,55 @@ def _read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # --- deduplication within a delay --------------------------------------------
 
 DEDUP_SCHEMA = "post_id bigint, feed int, received_at timestamp"
+HOUR_MS = 3600 * 1000
 
 
-def dedup_posts(feed: DataFrame, delay: str = "1 hour", delay_ms: int = 3600000) -> DataFrame:
-    """Keep each post's earliest delivery; drop its other deliveries while
-    they arrive within ``delay`` of it.
+def _earliest_per_post(batch: DataFrame) -> DataFrame:
+    """Earliest delivery (then smallest feed) of each post in a static frame."""
+    order = F.struct(F.col("received_at"), F.col("feed"))
+    return (batch.where(F.col("post_id").isNotNull()).groupBy("post_id")
+            .agg(F.min_by("feed", order).alias("feed"), F.min("received_at").alias("received_at")))
 
-    Per post the state is one timestamp, removed once the watermark on
-    ``received_at`` passes the earliest delivery plus the delay, so state is
-    bounded by the posts of the last ``delay``. Within a micro-batch the
-    earliest delivery (then smallest feed) wins.
+
+def stream_dedup_posts(feed: DataFrame, path: str, checkpoint: str, delay_ms: int = HOUR_MS,
+                       **trigger) -> StreamingQuery:
+    """Keep each post's earliest delivery and drop its later deliveries that
+    arrive within ``delay_ms`` of a delivery already kept.
+
+    The feed arrives in ``received_at`` order. Per micro-batch: take each
+    post's earliest delivery in the batch (partially aggregated, so a post
+    replayed many times costs little), then anti-join against the posts kept
+    by earlier batches during the last ``delay_ms``. Kept rows go to
+    ``batch_id=<id>/hi=<latest received ms>``: the lookup prunes by ``hi`` and
+    reads only batches that reach into the delay, so the state consulted is
+    bounded by the delay; a replayed batch rewrites its own folder.
     """
-    import pandas as pd
-
-    def keep_first(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(["received_at", "feed"], na_position="first").iloc[[0]]
-        first_ms = int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000)
-        state.update((first_ms,))
-        state.setTimeoutTimestamp(first_ms + delay_ms)
-        yield first[["post_id", "feed", "received_at"]]
-
-    keyed = feed.select(*DELIVERY).where(F.col("post_id").isNotNull()).withWatermark("received_at", delay)
-    return keyed.groupBy("post_id").applyInPandasWithState(
-        keep_first, outputStructType=DEDUP_SCHEMA, stateStructType="first_ms bigint",
-        outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
-
-
-def stream_dedup_posts(feed: DataFrame, path: str, checkpoint: str, delay: str = "1 hour",
-                       delay_ms: int = 3600000, **trigger) -> StreamingQuery:
-    writer = dedup_posts(feed, delay, delay_ms).writeStream.format("parquet").outputMode("append")
-    return start(writer, checkpoint, path=path, **trigger)
+    spark = feed.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        firsts = _earliest_per_post(batch).persist()
+        try:
+            ms = F.unix_millis("received_at")
+            lo, hi = firsts.agg(F.min(ms), F.max(ms)).first()
+            if lo is None:
+                return
+            kept = firsts
+            try:
+                seen = (spark.read.parquet(path)
+                        .where((F.col(BATCH_COLUMN) < batch_id) & (F.col("hi") >= lo - delay_ms))
+                        .where(ms >= F.lit(lo - delay_ms)).select("post_id"))
+                kept = firsts.join(seen, "post_id", "left_anti")
+            except Exception:
+                kept = firsts
+            kept.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}/hi={hi}")
+        finally:
+            firsts.unpersist()
+
+    return start(feed.select(*DELIVERY).writeStream.foreachBatch(write), checkpoint, **trigger)
+
+
+def read_dedup_posts(spark: SparkSession, path: str) -> DataFrame:
+    return _read_partials(spark, path, DEDUP_SCHEMA).select(*DELIVERY)
 
 
 # --- stateless enrichment ----------------------------------------------------
