@@ -18,6 +18,9 @@ from skymood.functions.time import CYCLE_MS, cycle_index, epoch_ms
 from skymood.sources.weather import DEFAULT_METRICS, pivot_weather_grid
 
 KEYS = ["_cycle_idx", "_iy", "_ix"]
+# Largest grid, in rows of the table handed in, that is broadcast to every
+# task: at most this many keyed rows of a few doubles each (about 100 MB).
+BROADCAST_LIMIT_ROWS = 2_000_000
 
 
 def keyed_grid(grid_wide: DataFrame, metric_columns: list[str], origin=(0.0, 0.0),
@@ -38,12 +41,19 @@ def keyed_grid(grid_wide: DataFrame, metric_columns: list[str], origin=(0.0, 0.0
 
 def join_weather(df: DataFrame, grid: DataFrame, lat_col: str = "lat", lon_col: str = "lon",
                  ms_col: str = "created_ms", metrics=DEFAULT_METRICS, origin=(0.0, 0.0),
-                 step: float = 1.0, pivoted: bool = False) -> DataFrame:
+                 step: float = 1.0, pivoted: bool = False,
+                 broadcast_limit_rows: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
     """Add one double column per metric: the value at the nearest grid point
     in the cycle containing the row's time.
 
     Keeps every row (left join); an off-grid point, a missing cycle or a null
     value gives nulls. Refuses output names that already exist.
+
+    The grid side is broadcast only when the row count of the grid handed in,
+    an upper bound on its keyed rows, is within ``broadcast_limit_rows``; for
+    an unfiltered Parquet table Spark answers that count from file footers.
+    Larger grids are joined by sort-merge, where adaptive execution splits
+    skewed post keys.
     """
     names = [c for _, c in metrics]
     clash = [c for c in names if c in df.columns]
@@ -51,6 +61,7 @@ def join_weather(df: DataFrame, grid: DataFrame, lat_col: str = "lat", lon_col:
         raise ValueError(f"columns already exist: {clash}")
     wide = grid if pivoted else pivot_weather_grid(grid, metrics)
     right = keyed_grid(wide, names, origin, step)
+    right = F.broadcast(right) if grid.count() <= broadcast_limit_rows else right.hint("merge")
     left = df.select("*", cycle_index(F.col(ms_col)).alias("_cycle_idx"),
                      grid_index(lat_col, origin[0], step).alias("_iy"),
                      grid_index(lon_col, origin[1], step).alias("_ix"))

@@ -187,3 +187,15 @@ def score_feed_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_table(spark, folder, "post_feed").select("post_id", "feed", "received_at", "raw_text")
     scored = score(feed, emoticon_model(spark, folder))
     return scored.select("post_id", "feed", "received_at", "polarity", "prediction")
+
+
+def hourly_sentiment_by_lang(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean polarity and deliveries per UTC hour of creation and language tag,
+    from the emoticon model's scores of the whole feed: the daily mood cycle
+    per language."""
+    feed = read_table(spark, folder, "post_feed").where(F.col("created_ms").isNotNull())
+    scored = score(feed.select("created_ms", "lang", "raw_text"), emoticon_model(spark, folder))
+    hour = F.timestamp_millis(F.col("created_ms") - F.pmod("created_ms", F.lit(3600000)))
+    return scored.groupBy(hour.alias("hour"), "lang").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.avg("polarity").alias("mean_polarity"),
+        F.avg("prediction").alias("share_positive"))
