@@ -10,9 +10,16 @@ the lexicon, so the lexicon is stated once.
 from __future__ import annotations
 
 import re
+import zipfile
+from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
+import pyspark
+
 from skymood.functions.lexicon import ALL_TERMS, NEGATIVE_TERMS, POSITIVE_TERMS
+from skymood.models.network import unpack
+from skymood.plans.weather import LAYERS, fixed_network_weights
 
 _HERE = Path(__file__).parent
 
@@ -32,12 +39,46 @@ PLACEHOLDERS = {
 }
 
 
+@lru_cache(maxsize=1)
+def spark_english_stop_words() -> tuple[str, ...]:
+    """Spark's English stop-word list, read from its ML library jar."""
+    jars = Path(pyspark.__file__).parent / "jars"
+    for jar in sorted(jars.glob("spark-mllib_*.jar")):
+        with zipfile.ZipFile(jar) as z:
+            text = z.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8")
+            return tuple(w for w in text.splitlines() if w)
+    raise FileNotFoundError("Spark ML jar not found")
+
+
 def _fill(sql: str) -> str:
     for key, value in PLACEHOLDERS.items():
         sql = sql.replace(key, value)
+    if ":stop_words" in sql:
+        words = ", ".join("'" + w.replace("'", "''") + "'" for w in spark_english_stop_words())
+        sql = sql.replace(":stop_words", words)
     return sql
 
 
+def fixed_network_sql() -> str:
+    """The fixed 3-10-10-10-1 network over valid observations, one CTE per layer."""
+    params = unpack(np.asarray(fixed_network_weights()), LAYERS)
+    obs = (_HERE / "parse_observations.sql").read_text().strip()
+    body = obs[len("WITH "):obs.rindex("SELECT * FROM valid")].rstrip().rstrip(",")
+    ctes = [body, "a0 AS (SELECT temperature, pressure, humidity, (temperature - 250) / 60 AS u0, "
+                  "(pressure - 95000) / 10000 AS u1, humidity / 100 AS u2 FROM valid)"]
+    for layer, (w, b) in enumerate(params, start=1):
+        units = []
+        for j in range(len(b)):
+            z = " + ".join([repr(float(b[j]))] + [f"({float(w[j, i])!r}) * u{i}" for i in range(w.shape[1])])
+            units.append(f"1 / (1 + exp(-({z}))) AS u{j}")
+        ctes.append(f"a{layer} AS (SELECT temperature, pressure, humidity, {', '.join(units)} FROM a{layer - 1})")
+    return ("WITH " + ",\n".join(ctes) + f"\nSELECT temperature, pressure, humidity, u0 AS prediction "
+            f"FROM a{len(params)}\n")
+
+
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every statement in this folder."""
-    return {p.stem: _fill(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}
+    """Query name -> SQL text, for every statement in this folder and the
+    generated statement of the fixed network."""
+    statements = {p.stem: _fill(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}
+    statements["predict_weather_sentiment"] = fixed_network_sql()
+    return statements
