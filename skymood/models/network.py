@@ -51,7 +51,7 @@ def pack(params: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 
 
 def _sigmoid(z):
-    return 1.0 / (1.0 + np.exp(-z))
+    return 1.0 / (1.0 + np.exp(-np.clip(z, -500.0, 500.0)))
 
 
 def loss_and_gradient(x: np.ndarray, y: np.ndarray, weights: np.ndarray,

@@ -15,6 +15,9 @@ from skymood.models.sentiment import model_exists
 from skymood.session import folder_key, work_path
 
 MODEL_VERSION = "v1"
+# Loaded models by (application id, path): a saved model never changes under
+# its path, so each application reads it once.
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
 def model_path(spark: SparkSession, name: str, folder: str) -> str:
@@ -24,6 +27,9 @@ def model_path(spark: SparkSession, name: str, folder: str) -> str:
 def load_or_train(spark: SparkSession, name: str, folder: str, train) -> PipelineModel:
     """Load the saved model, or call ``train(spark, folder, path)`` to make it."""
     path = model_path(spark, name, folder)
-    if not model_exists(spark, path):
-        train(spark, folder, path)
-    return PipelineModel.load(path)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        if not model_exists(spark, path):
+            train(spark, folder, path)
+        _LOADED[key] = PipelineModel.load(path)
+    return _LOADED[key]
