@@ -117,19 +117,24 @@ def land_partial(feed: DataFrame) -> DataFrame:
     return earliest_delivery(valid, LANDED_COLUMNS)
 
 
-def merge_landed(partials: DataFrame) -> DataFrame:
+def merge_landed(partials: DataFrame, keep_batch: bool = False) -> DataFrame:
     """Combine landed partials that cover *disjoint* slices of the feed.
 
     Keeps the earliest first delivery (then smallest feed) and adds delivery
-    counts, so the result is the landed table of all slices together.
+    counts, so the result is the landed table of all slices together, in the
+    partial layout (``first_feed`` kept; with ``keep_batch`` also the latest
+    ``batch_id``), ready to merge again.
     """
     payload = F.struct(F.col("first_received_at").alias("_r"), F.col("first_feed").alias("_f"),
                        *[F.col(c) for c in LANDED_COLUMNS])
+    extra = [F.max("batch_id").alias("batch_id")] if keep_batch else []
     grouped = partials.groupBy("post_id").agg(F.min(payload).alias("_first"),
-                                              F.sum("deliveries").alias("deliveries"))
+                                              F.sum("deliveries").alias("deliveries"), *extra)
     return grouped.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in LANDED_COLUMNS],
                           F.col("_first._r").alias("first_received_at"),
-                          F.col("deliveries").cast("bigint").alias("deliveries"))
+                          F.col("_first._f").alias("first_feed"),
+                          F.col("deliveries").cast("bigint").alias("deliveries"),
+                          *(["batch_id"] if keep_batch else []))
 
 
 def upsert_by_key(current: DataFrame, incoming: DataFrame, key: str = "post_id") -> DataFrame:

@@ -43,6 +43,50 @@ def _read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
 
 
+BASE_FOLDER = "_base"
+COMPACT_EVERY = 100
+
+
+def _latest_base(spark: SparkSession, path: str) -> int | None:
+    try:
+        return spark.read.parquet(f"{path}/{BASE_FOLDER}").agg(F.max("upto")).first()[0]
+    except Exception:
+        return None
+
+
+def _read_state(spark: SparkSession, path: str, schema: str, upto: int | None = None) -> DataFrame:
+    """Partial rows describing the table: the latest compacted base plus the
+    partials written after it (up to batch ``upto`` when given).
+
+    Partials live in ``path/batch_id=<id>`` and bases in ``path/_base/upto=<id>``;
+    folders starting with ``_`` are invisible to the partial scan, and the batch
+    filter prunes the partials folded into the base.
+    """
+    base_id = _latest_base(spark, path)
+    parts = _read_partials(spark, path, schema)
+    if upto is not None:
+        parts = parts.where(F.col(BATCH_COLUMN) <= upto)
+        if base_id is not None and base_id > upto:
+            base_id = None
+    if base_id is None:
+        return parts
+    base = (spark.read.parquet(f"{path}/{BASE_FOLDER}/upto={base_id}"))
+    return base.unionByName(parts.where(F.col(BATCH_COLUMN) > base_id))
+
+
+def _maybe_compact(spark: SparkSession, path: str, schema: str, batch_id: int, merge,
+                   every: int) -> None:
+    """Every ``every`` batches fold the state up to this batch into a new base.
+
+    ``merge`` maps partial rows to partial rows (one per key, ``batch_id`` kept)
+    so bases and later partials combine the same way. A replayed batch
+    rewrites the same base.
+    """
+    if every and (batch_id + 1) % every == 0:
+        merged = merge(_read_state(spark, path, schema, upto=batch_id))
+        merged.write.mode("overwrite").parquet(f"{path}/{BASE_FOLDER}/upto={batch_id}")
+
+
 # --- deduplication within a delay --------------------------------------------
 
 DEDUP_SCHEMA = "post_id bigint, feed int, received_at timestamp"
@@ -122,7 +166,7 @@ def stream_join_weather(feed: DataFrame, grid: DataFrame, path: str, checkpoint:
 # --- windowed counts ---------------------------------------------------------
 
 def stream_posts_per_cycle(feed: DataFrame, path: str, checkpoint: str, lateness: str = "1 day",
-                           **trigger) -> StreamingQuery:
+                           compact_every: int = COMPACT_EVERY, **trigger) -> StreamingQuery:
     """Deliveries per 6-hour creation window, late rows tolerated up to ``lateness``.
 
     Window state is dropped once the watermark passes it. Each batch's
@@ -134,16 +178,26 @@ def stream_posts_per_cycle(feed: DataFrame, path: str, checkpoint: str, lateness
               .withWatermark("created_at", lateness))
     counts = events.groupBy(F.window("created_at", "6 hours")).agg(F.count(F.lit(1)).alias("n_rows"))
 
+    spark = feed.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_partial(batch.select(F.col("window.start").alias("cycle"), "n_rows"), path, batch_id)
+        _maybe_compact(spark, path, CYCLE_PARTIAL_SCHEMA, batch_id, _latest_counts, compact_every)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return start(writer, checkpoint, **trigger)
 
 
+CYCLE_PARTIAL_SCHEMA = "cycle timestamp, n_rows bigint"
+
+
+def _latest_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("cycle").agg(F.max_by("n_rows", BATCH_COLUMN).alias("n_rows"),
+                                      F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+
+
 def read_posts_per_cycle(spark: SparkSession, path: str) -> DataFrame:
-    parts = _read_partials(spark, path, "cycle timestamp, n_rows bigint")
-    latest = parts.groupBy("cycle").agg(F.max_by("n_rows", BATCH_COLUMN).alias("n_rows"))
+    latest = _latest_counts(_read_state(spark, path, CYCLE_PARTIAL_SCHEMA))
     return latest.select("cycle", F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
@@ -153,22 +207,31 @@ LANDED_PARTIAL_SCHEMA = ("post_id bigint, created_ms bigint, lang string, raw_te
                          "lon double, first_received_at timestamp, first_feed int, deliveries bigint")
 
 
-def stream_land_post_feed(feed: DataFrame, path: str, checkpoint: str, **trigger) -> StreamingQuery:
+def stream_land_post_feed(feed: DataFrame, path: str, checkpoint: str, compact_every: int = COMPACT_EVERY,
+                          **trigger) -> StreamingQuery:
     """Merge each micro-batch into the posts table keyed by post_id.
 
     Each batch lands its valid rows as a partial (earliest delivery and
     delivery count per post) and its invalid rows, with a reason, into the
     quarantine. Reading the table merges the partials.
     """
+    spark = feed.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_partial(land_partial(batch), f"{path}/posts", batch_id)
         _write_partial(rejected_posts(batch).select(*DELIVERY, "reason"), f"{path}/quarantine", batch_id)
+        _maybe_compact(spark, f"{path}/posts", LANDED_PARTIAL_SCHEMA, batch_id, _merge_landed_partials,
+                       compact_every)
 
     return start(feed.writeStream.foreachBatch(write), checkpoint, **trigger)
 
 
+def _merge_landed_partials(parts: DataFrame) -> DataFrame:
+    return merge_landed(parts, keep_batch=True)
+
+
 def read_landed_posts(spark: SparkSession, path: str) -> DataFrame:
-    parts = _read_partials(spark, f"{path}/posts", LANDED_PARTIAL_SCHEMA)
+    parts = _read_state(spark, f"{path}/posts", LANDED_PARTIAL_SCHEMA)
     return merge_landed(parts).select("post_id", *LANDED_COLUMNS, "first_received_at", "deliveries")
 
 
@@ -182,7 +245,7 @@ MAP_PARTIAL_SCHEMA = "cycle timestamp, cell_y int, cell_x int, n_posts bigint, p
 
 
 def stream_happiness_grid(feed: DataFrame, model: PipelineModel, path: str, checkpoint: str,
-                          box: Box = EUROPE, **trigger) -> StreamingQuery:
+                          box: Box = EUROPE, compact_every: int = COMPACT_EVERY, **trigger) -> StreamingQuery:
     """Mean polarity per creation cycle and map cell, updated per micro-batch.
 
     Every delivery counts. Each batch adds its per-cell count and polarity
@@ -192,19 +255,26 @@ def stream_happiness_grid(feed: DataFrame, model: PipelineModel, path: str, chec
     located = locate(feed.where((F.col("lang") == "en") & F.col("raw_text").isNotNull()
                                 & F.col("created_ms").isNotNull()))
     cells = with_map_cell(located, box=box).where("in_map")
+    spark = feed.sparkSession
     scored = score(cells.select("created_ms", "raw_text", "cell_y", "cell_x"), model)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         agg = (batch.groupBy(forecast_cycle("created_ms").alias("cycle"), "cell_y", "cell_x")
                .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("polarity").alias("polarity_sum")))
         _write_partial(agg, path, batch_id)
+        _maybe_compact(spark, path, MAP_PARTIAL_SCHEMA, batch_id, _sum_cells, compact_every)
 
     return start(scored.writeStream.foreachBatch(write), checkpoint, **trigger)
 
 
+def _sum_cells(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("cycle", "cell_y", "cell_x").agg(
+        F.sum("n_posts").cast("bigint").alias("n_posts"), F.sum("polarity_sum").alias("polarity_sum"),
+        F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+
+
 def read_happiness_grid(spark: SparkSession, path: str) -> DataFrame:
-    parts = _read_partials(spark, path, MAP_PARTIAL_SCHEMA)
-    total = parts.groupBy("cycle", "cell_y", "cell_x").agg(
-        F.sum("n_posts").cast("bigint").alias("n_posts"), F.sum("polarity_sum").alias("s"))
-    return total.select("cycle", "cell_y", "cell_x", "n_posts", (F.col("s") / F.col("n_posts")).alias("level"))
+    total = _sum_cells(_read_state(spark, path, MAP_PARTIAL_SCHEMA))
+    return total.select("cycle", "cell_y", "cell_x", "n_posts",
+                        (F.col("polarity_sum") / F.col("n_posts")).alias("level"))
 

@@ -42,7 +42,8 @@ def test_land_posts_and_partials(spark):
     assert [r.reason for r in posts.rejected_posts(df).collect()] == ["null_raw_text"]
     left, right = df.where("received_at < '2026-10-05 00:02:30'"), df.where("received_at >= '2026-10-05 00:02:30'")
     merged = posts.merge_landed(posts.land_partial(left).unionByName(posts.land_partial(right)))
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, posts.land_posts(df).collect()))
+    columns = posts.land_posts(df).columns
+    assert sorted(map(tuple, merged.select(columns).collect())) == sorted(map(tuple, posts.land_posts(df).collect()))
 
 
 def test_feed_overlap_against_brute_force(spark):
