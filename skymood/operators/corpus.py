@@ -62,19 +62,22 @@ def repeated_texts(lines: DataFrame) -> DataFrame:
 
 def collection_summary(lines: DataFrame) -> DataFrame:
     """Per UTC day: lines, distinct stripped texts, and distinct texts labelled
-    positive or negative by their emoticons."""
+    positive or negative by their emoticons.
+
+    One scan: lines reduce to (day, text, count) with a partial aggregate,
+    the emoticon tests run once per distinct text, and a small second
+    aggregate sums per day.
+    """
     daily = lines.select(utc_date("batch_time").alias("day"), strip_retweet("line").alias("text"))
-    n_lines = daily.groupBy("day").agg(F.count(F.lit(1)).alias("n_lines"))
-    distinct = daily.where(F.col("text").isNotNull()).distinct()
+    per_text = daily.groupBy("day", "text").agg(F.count(F.lit(1)).alias("n"))
     pos, neg = contains_any("text", POSITIVE_TERMS), contains_any("text", NEGATIVE_TERMS)
-    per_day = distinct.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.count(F.when(pos & ~neg, 1)).alias("n_positive"),
-        F.count(F.when(neg & ~pos, 1)).alias("n_negative"))
-    return (n_lines.join(per_day, "day", "left")
-            .select("day", "n_lines",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                      for c in ("n_distinct", "n_positive", "n_negative")]))
+    labelled = per_text.select("day", "n", F.col("text").isNotNull().alias("has_text"),
+                               (pos & ~neg).alias("pos"), (neg & ~pos).alias("neg"))
+    return labelled.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("n_lines"),
+        F.count(F.when(F.col("has_text"), 1)).alias("n_distinct"),
+        F.count(F.when(F.col("pos"), 1)).alias("n_positive"),
+        F.count(F.when(F.col("neg"), 1)).alias("n_negative"))
 
 
 def approx_distinct_texts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -25,7 +25,9 @@ def feed_overlap(feed: DataFrame) -> DataFrame:
              .select("n", "feed_a", F.explode(F.slice("feeds", F.col("i") + 2, F.size("feeds")))
                      .alias("feed_b")))
     shared = pairs.groupBy("feed_a", "feed_b").agg(F.sum("n").cast("bigint").alias("shared_posts"))
-    feeds = (feed.where(F.col("feed").isNotNull()).select("feed").distinct()
+    # Every present feed appears in some combination, so the (small) table of
+    # combinations also lists the feeds; the feed table is scanned once.
+    feeds = (combos.select(F.explode("feeds").alias("feed")).distinct()
              .agg(F.array_sort(F.collect_list("feed")).alias("all")))
     all_pairs = (feeds.select(F.posexplode("all").alias("i", "feed_a"), "all")
                  .select("feed_a", F.explode(F.slice("all", F.col("i") + 2, F.size("all"))).alias("feed_b")))

@@ -9,9 +9,6 @@ from skymood.functions.geo import EUROPE, Box, approximate_location, in_box
 from skymood.functions.lexicon import ALL_TERMS, NEGATIVE_TERMS, POSITIVE_TERMS
 from skymood.functions.text import contains_any, emoticon_label
 
-DELIVERY_KEY = ("post_id", "feed", "received_at")
-
-
 def locate(posts: DataFrame) -> DataFrame:
     """Add ``lat``, ``lon`` and ``located_by`` from ``geo`` and ``place``."""
     loc = approximate_location("geo", "place")
@@ -82,13 +79,6 @@ def earliest_delivery(posts: DataFrame, columns: list[str]) -> DataFrame:
                           F.col("_first._f").alias("first_feed"), "deliveries")
 
 
-def is_valid_post(posts_cols=("post_id", "created_ms", "raw_text")) -> F.Column:
-    ok = F.lit(True)
-    for c in posts_cols:
-        ok = ok & F.col(c).isNotNull()
-    return ok
-
-
 def reject_reason() -> F.Column:
     """Why a delivered row cannot be landed, or null when it can."""
     return (F.when(F.col("post_id").isNull(), "null_post_id")

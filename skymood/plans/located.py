@@ -89,3 +89,18 @@ def happiness_map_from_posts(spark: SparkSession, folder: str, box: Box = EUROPE
         "lat", "lon", cycle_number("created_ms").alias("cycle"), "polarity")
     cells = with_map_cell(scored, box=box).where("in_map")
     return mean_map(cells)
+
+
+def weather_sentiment_by_cell(spark: SparkSession, folder: str, box: Box = EUROPE) -> DataFrame:
+    """Per forecast cycle and 100 km map cell: observations, mean polarity and
+    the mean temperature, pressure and humidity they were written in.
+
+    Built from the observations (parsed located posts, scored and joined to
+    the grid), so mood and weather are compared where and when posts were
+    written; weather means skip posts without weather.
+    """
+    obs = build_observations(spark, folder).withColumn("cycle", cycle_number("created_ms"))
+    cells = with_map_cell(obs, box=box).where("in_map")
+    return cells.groupBy("cycle", "cell_y", "cell_x").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.avg("polarity").alias("mean_polarity"),
+        *[F.avg(c).alias(f"mean_{c}") for c in WEATHER])

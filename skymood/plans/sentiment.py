@@ -178,11 +178,6 @@ def evaluate_emoticon_model_on_labelled(spark: SparkSession, folder: str) -> Dat
 
 # --- scoring -----------------------------------------------------------------
 
-def score_texts(df: DataFrame, model: PipelineModel, text_col: str = "raw_text") -> DataFrame:
-    """Add ``polarity`` and ``prediction`` to any frame with a text column."""
-    return score(df, model)
-
-
 def score_feed_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_table(spark, folder, "post_feed").select("post_id", "feed", "received_at", "raw_text")
     scored = score(feed, emoticon_model(spark, folder))

@@ -105,3 +105,10 @@ def test_added_query_runs(spark, sf001, name):
     assert df.where("mean_polarity < 0 or mean_polarity > 1").count() == 0
     assert df.agg(F.sum("n_posts")).first()[0] == spark.read.parquet(f"{sf001}/post_feed.parquet").where(
         "created_ms is not null").count()
+
+
+def test_weather_sentiment_by_cell_counts(spark, sf001):
+    cells = located.weather_sentiment_by_cell(spark, sf001)
+    assert cells.agg(F.sum("n_posts")).first()[0] == located.posts_per_cycle_cell(spark, sf001).agg(
+        F.sum("n_posts")).first()[0]
+    assert cells.where("mean_polarity < 0 or mean_polarity > 1").count() == 0
