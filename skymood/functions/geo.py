@@ -108,3 +108,11 @@ def mercator_cell(lat: Column | str, lon: Column | str, box: Box = EUROPE,
 def valid_latitude(lat: Column | str) -> Column:
     """Latitude strictly inside (-90, 90), where the Mercator map is defined."""
     return (_col(lat) > -90) & (_col(lat) < 90)
+
+
+def encode_geo_line(lat: Column | str, lon: Column | str, ms: Column | str, text: Column | str) -> Column:
+    """The collected located line ``lat,lon,created_ms,text``; null when any
+    part is null (``concat_ws`` would silently skip it)."""
+    parts = [_col(lat).cast("string"), _col(lon).cast("string"), _col(ms).cast("string"), _col(text)]
+    complete = _col(lat).isNotNull() & _col(lon).isNotNull() & _col(ms).isNotNull() & _col(text).isNotNull()
+    return F.when(complete, F.concat_ws(",", *parts))

@@ -39,9 +39,15 @@ def sentiment_pipeline(text_col: str = "raw_text", label_col: str = "label",
     tf = HashingTF(inputCol="_terms", outputCol="features", numFeatures=num_features)
     nb = NaiveBayes(featuresCol="features", labelCol=label_col, smoothing=smoothing,
                     modelType="multinomial")
-    keep = ", ".join(f"`{c}`" for c in WORK_COLUMNS)
-    drop = SQLTransformer(statement=f"SELECT * EXCEPT ({keep}) FROM __THIS__")
-    return Pipeline(stages=[tokens, remover, tf, nb, drop])
+    return Pipeline(stages=[tokens, remover, tf, nb, drop_columns(WORK_COLUMNS)])
+
+
+def drop_columns(columns) -> SQLTransformer:
+    """Saveable stage removing working columns; an empty list keeps all."""
+    if not columns:
+        return SQLTransformer(statement="SELECT * FROM __THIS__")
+    names = ", ".join(f"`{c}`" for c in columns)
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({names}) FROM __THIS__")
 
 
 def fit_sentiment(train: DataFrame, **kwargs) -> PipelineModel:

@@ -9,6 +9,16 @@ from skymood.functions.geo import EUROPE, Box, approximate_location, in_box
 from skymood.functions.lexicon import ALL_TERMS, NEGATIVE_TERMS, POSITIVE_TERMS
 from skymood.functions.text import contains_any, emoticon_label
 
+def union_feeds(*feeds: DataFrame) -> DataFrame:
+    """Bag union of several feeds (batch or streaming); repeats stay."""
+    if not feeds:
+        raise ValueError("no feeds given")
+    out = feeds[0]
+    for other in feeds[1:]:
+        out = out.unionByName(other)
+    return out
+
+
 def locate(posts: DataFrame) -> DataFrame:
     """Add ``lat``, ``lon`` and ``located_by`` from ``geo`` and ``place``."""
     loc = approximate_location("geo", "place")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymood.functions.geo import Box
+from skymood.functions.numbers import parse_decimal
 from skymood.models.network import WeatherNetwork, WeatherNetworkModel, predict
 from skymood.models.sentiment import save_model
 from skymood.operators.metrics import rmse
@@ -116,6 +118,15 @@ def predict_weather_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the trained network -----------------------------------------------------
 
+def weather_from_text(text: str = "value") -> F.Column:
+    """``temperature,pressure,humidity`` text as the network's raw input vector
+    (null unless all three are finite decimal numbers)."""
+    pieces = F.split(F.col(text), ",", -1)
+    values = [parse_decimal(F.get(pieces, i)) for i in range(3)]
+    ok = (F.size(pieces) == 3) & values[0].isNotNull() & values[1].isNotNull() & values[2].isNotNull()
+    return F.when(ok, array_to_vector(F.array(*values)))
+
+
 def weather_pipeline(max_iter: int = 1000, tol: float = 0.01, seed: int = 42) -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_input"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skymood.functions.geo import EUROPE, Box
+from skymood.functions.geo import EUROPE, Box, encode_geo_line
 from skymood.functions.lexicon import ALL_TERMS
 from skymood.functions.text import flatten_text
 from skymood.operators.posts import filter_box, filter_language, filter_terms, locate
@@ -30,8 +30,7 @@ def geo_lines(feed: DataFrame, box: Box = EUROPE, langs=("en",)) -> DataFrame:
     located = filter_box(locate(filter_language(feed, langs).where(F.col("raw_text").isNotNull())), box)
     rows = located.select("lat", "lon", "created_ms",
                           flatten_text("raw_text", commas=True).alias("text"))
-    return rows.withColumn("line", F.concat_ws(",", F.col("lat").cast("string"), F.col("lon").cast("string"),
-                                               F.col("created_ms").cast("string"), F.col("text")))
+    return rows.withColumn("line", encode_geo_line("lat", "lon", "created_ms", "text"))
 
 
 def collect_emoticon_posts(feed: DataFrame, path: str, checkpoint: str, interval: str = "5 minutes",

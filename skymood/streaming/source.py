@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skymood.sources.tables import POST_FEED_SCHEMA
@@ -19,6 +20,13 @@ def read_post_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+def parse_post_records(records: DataFrame, value_col: str = "value") -> DataFrame:
+    """Decode JSON post records held in a string or binary ``value`` column
+    (for example from a message queue) into the declared feed schema."""
+    decoded = F.from_json(F.col(value_col).cast("string"), POST_FEED_SCHEMA)
+    return records.select(decoded.alias("_post")).select("_post.*")
+
+
 def start(writer: DataStreamWriter, checkpoint: str, interval: str = "5 minutes",
           available_now: bool = False, path: str | None = None) -> StreamingQuery:
     """Start a query with a checkpoint, on a processing-time trigger or, for
