@@ -69,9 +69,13 @@ def late_delivery_report(feed: DataFrame) -> DataFrame:
 
 
 def emoticon_share_by_lang(feed: DataFrame) -> DataFrame:
-    """Distinct posts (earliest delivery) per language tag by emoticon class."""
-    posts = earliest_delivery(feed.where(F.col("post_id").isNotNull()), ["lang", "raw_text"])
-    classed = posts.select("lang", emoticon_class("raw_text").alias("cls"))
+    """Distinct posts (earliest delivery) per language tag by emoticon class.
+
+    Each delivery is classified before the per-post aggregate, so the shuffle
+    carries a short class name instead of the post text.
+    """
+    rows = feed.where(F.col("post_id").isNotNull()).withColumn("cls", emoticon_class("raw_text"))
+    classed = earliest_delivery(rows, ["lang", "cls"])
     return classed.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count(F.when(F.col("cls") == "positive", 1)).alias("n_positive"),
