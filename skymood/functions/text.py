@@ -87,25 +87,22 @@ def model_terms(text: Column | str, stop_words: list[str] | None = None) -> Colu
     return remove_stop_words(tokenize(clean_text(F.coalesce(_col(text), F.lit("")))), stop_words)
 
 
-def terms_pattern(terms) -> str:
-    """One Java regular expression matching any of the terms as a literal.
+def contains_any(text: Column | str, terms) -> Column:
+    """True when the text holds any term as a case-sensitive substring; null -> False.
 
-    Single-code-point terms (the emoji) form one character class, longer
-    terms are quoted alternatives, so a text is scanned once instead of once
-    per term and the generated code stays small.
+    The single-code-point terms (the emoji) are tested in one pass by
+    deleting them with ``translate`` and comparing lengths; the few longer
+    terms by plain substring search. The cost per text does not grow with
+    the number of emoji and the generated code stays small.
     """
-    singles = sorted({t for t in terms if len(t) == 1})
-    multi = [t for t in terms if len(t) != 1]
-    parts = []
-    if singles:
-        parts.append("[" + "".join(f"\\x{{{ord(t):X}}}" for t in singles) + "]")
-    parts.extend("\\Q" + t + "\\E" for t in multi)
-    return "|".join(parts)
-
-
-def contains_any(text: Column | str, terms) -> Column:
-    """True when the text holds any term as a case-sensitive substring; null -> False."""
-    return F.coalesce(_col(text).rlike(terms_pattern(terms)), F.lit(False))
+    c = _col(text)
+    singles = "".join(sorted({t for t in terms if len(t) == 1}))
+    tests = [F.length(F.translate(c, singles, "")) < F.length(c)] if singles else []
+    tests += [c.contains(t) for t in terms if len(t) != 1]
+    hit = tests[0]
+    for t in tests[1:]:
+        hit = hit | t
+    return F.coalesce(hit, F.lit(False))
 
 
 def has_positive(text: Column | str, terms=POSITIVE_TERMS) -> Column:

@@ -75,7 +75,7 @@ def test_emoticon_corpus(spark):
     assert got == {("nice :)", 1.0), ("L down :(", 0.0), ("\U0001F60D love", 1.0), ("\U0001F494 sad", 0.0)}
 
 
-def test_terms_pattern_matches_like_substrings(spark):
+def test_term_search_matches_substrings(spark):
     texts = ["x :-)", ":D", ":d", "=)", "☺", "☺x", ":-(", "none", "\U0001F600\U0001F622"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", tx.contains_any("t", POSITIVE_TERMS).alias("p"),
