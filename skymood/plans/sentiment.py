@@ -115,7 +115,7 @@ METRICS_SCHEMA = ("n_train bigint, n_test bigint, accuracy double, area_under_ro
                   "area_under_pr double")
 
 
-def _fit_and_evaluate(spark: SparkSession, corpus: DataFrame, is_train):
+def _fit_and_evaluate(spark: SparkSession, corpus: DataFrame, is_train, evaluate: bool = True):
     """Fit on the rows where ``is_train`` holds, evaluate on the others.
 
     The corpus is persisted for the duration: model fitting makes several
@@ -128,6 +128,8 @@ def _fit_and_evaluate(spark: SparkSession, corpus: DataFrame, is_train):
         train = corpus.where("_train").drop("_train")
         test = corpus.where(~F.col("_train")).drop("_train")
         model = fit_sentiment(train)
+        if not evaluate:
+            return model, None
         n_train = train.count()
         m = binary_metrics(score(test, model)).first()
         row = (n_train, m["n_test"], m["accuracy"], m["area_under_roc"], m["area_under_pr"])
@@ -136,10 +138,10 @@ def _fit_and_evaluate(spark: SparkSession, corpus: DataFrame, is_train):
     return model, spark.createDataFrame([row], METRICS_SCHEMA)
 
 
-def train_emoticon_model(spark: SparkSession, folder: str, seed: int = SPLIT_SEED):
+def train_emoticon_model(spark: SparkSession, folder: str, seed: int = SPLIT_SEED, evaluate: bool = True):
     """Fit on a seeded 90/10 split of the emoticon corpus; returns (model, metrics)."""
     corpus = assign_split(emoticon_corpus(spark, folder), ["raw_text"], (0.9, 0.1), seed)
-    return _fit_and_evaluate(spark, corpus, F.col("part") == "train")
+    return _fit_and_evaluate(spark, corpus, F.col("part") == "train", evaluate)
 
 
 def train_labelled_model(spark: SparkSession, folder: str):
@@ -148,14 +150,14 @@ def train_labelled_model(spark: SparkSession, folder: str):
     return _fit_and_evaluate(spark, corpus, F.col("source") == "training")
 
 
-def _save_emoticon(spark: SparkSession, folder: str, path: str) -> None:
-    model, _ = train_emoticon_model(spark, folder)
-    save_model(model, path)
+def _fit_emoticon(spark: SparkSession, folder: str) -> PipelineModel:
+    return train_emoticon_model(spark, folder, evaluate=False)[0]
 
 
 def emoticon_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The saved emoticon sentiment model for this input folder."""
-    return load_or_train(spark, EMOTICON_MODEL, folder, _save_emoticon)
+    """The saved emoticon sentiment model for this input folder (the model
+    train_emoticon_sentiment fits: same corpus, split and seed)."""
+    return load_or_train(spark, EMOTICON_MODEL, folder, _fit_emoticon)
 
 
 def train_emoticon_sentiment(spark: SparkSession, folder: str) -> DataFrame:

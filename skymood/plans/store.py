@@ -25,11 +25,15 @@ def model_path(spark: SparkSession, name: str, folder: str) -> str:
 
 
 def load_or_train(spark: SparkSession, name: str, folder: str, train) -> PipelineModel:
-    """Load the saved model, or call ``train(spark, folder, path)`` to make it."""
+    """Load the saved model, or fit one with ``train(spark, folder)``, save it
+    and use the fitted model directly."""
     path = model_path(spark, name, folder)
     key = (spark.sparkContext.applicationId, path)
     if key not in _LOADED:
-        if not model_exists(spark, path):
-            train(spark, folder, path)
-        _LOADED[key] = PipelineModel.load(path)
+        if model_exists(spark, path):
+            _LOADED[key] = PipelineModel.load(path)
+        else:
+            model = train(spark, folder)
+            model.write().overwrite().save(path)
+            _LOADED[key] = model
     return _LOADED[key]

@@ -175,14 +175,14 @@ def _weather_metrics(model: PipelineModel, train: DataFrame, test: DataFrame) ->
         F.sqrt(F.avg(F.pow(F.col("polarity") - F.lit(stats["mean"]), 2))).alias("baseline_rmse"))
 
 
-def _save_weather(spark: SparkSession, folder: str, path: str) -> None:
-    model, _, _ = _fit_weather(spark, folder, 1000, 0.01, SPLIT_SEED)
-    save_model(model, path)
+def _fit_weather_model(spark: SparkSession, folder: str) -> PipelineModel:
+    return _fit_weather(spark, folder, 1000, 0.01, SPLIT_SEED)[0]
 
 
 def weather_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The saved weather regressor for this input folder."""
-    return load_or_train(spark, WEATHER_MODEL, folder, _save_weather)
+    """The saved weather regressor for this input folder (the model
+    train_weather_model fits: same split, seed and settings)."""
+    return load_or_train(spark, WEATHER_MODEL, folder, _fit_weather_model)
 
 
 def score_weather_observations(spark: SparkSession, folder: str) -> DataFrame:
