@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,24 @@ def binary_metrics(scored: DataFrame, label_col: str = "label",
         (r * prec + (1 - r) * (prec + b) / 2).alias("area_under_pr"))
 
 
+def score_areas(scored: DataFrame, score_col: str, label_col: str = "label") -> tuple[float, float]:
+    """(ROC area, PR area) of a real-valued score (a double or a vector whose
+    last entry is the positive score), from Spark's binary evaluator."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol=label_col)
+    roc = evaluator.evaluate(scored, {evaluator.metricName: "areaUnderROC"})
+    pr = evaluator.evaluate(scored, {evaluator.metricName: "areaUnderPR"})
+    return roc, pr
+
+
+def binary_metrics_with_scores(scored: DataFrame, score_col: str, label_col: str = "label",
+                               prediction_col: str = "prediction") -> DataFrame:
+    """As ``binary_metrics`` but with the areas of a real-valued score."""
+    roc, pr = score_areas(scored, score_col, label_col)
+    hard = binary_metrics(scored, label_col, prediction_col)
+    return hard.select("n_test", "accuracy", F.lit(roc).alias("area_under_roc"),
+                       F.lit(pr).alias("area_under_pr"))
+
+
 def rmse(df: DataFrame, label_col: str, prediction_col: str) -> Column:
     """Aggregate expression: root mean squared error."""
     return F.sqrt(F.avg(F.pow(F.col(label_col) - F.col(prediction_col), 2)))

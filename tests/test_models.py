@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skymood.models import network as nn
 from skymood.models.sentiment import fit_sentiment, save_model, score
 from skymood.operators.corpus import naive_bayes_table, token_counts_by_label
-from skymood.operators.metrics import binary_metrics
+from skymood.operators.metrics import binary_metrics, binary_metrics_with_scores, score_areas
 from skymood.plans.weather import LAYERS, fixed_network_weights
 from skymood.session import fresh_work_path
 
@@ -52,6 +52,18 @@ def test_binary_metrics_closed_forms(spark):
     assert m.area_under_pr == pytest.approx(0.792468, abs=1e-6)
 
 
+def test_closed_forms_equal_the_evaluator_on_hard_predictions(spark):
+    rows = [(1.0, 1.0)] * 5 + [(0.0, 1.0)] + [(1.0, 0.0)] * 3 + [(0.0, 0.0)] * 4
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    roc, pr = score_areas(df, "prediction")
+    m = binary_metrics(df).first()
+    assert roc == pytest.approx(m.area_under_roc) and pr == pytest.approx(m.area_under_pr)
+    scored = spark.createDataFrame([(1.0, 0.9), (0.0, 0.2), (1.0, 0.4), (0.0, 0.6)], "label double, s double")
+    assert score_areas(scored, "s")[0] == pytest.approx(0.75)
+    assert binary_metrics_with_scores(scored.withColumn("prediction", (F.col("s") > 0.5).cast("double")),
+                                      "s").first().area_under_roc == pytest.approx(0.75)
+
+
 def test_binary_metrics_single_class(spark):
     df = spark.createDataFrame([(1.0, 1.0), (1.0, 0.0)], "label double, prediction double")
     m = binary_metrics(df).first()
