@@ -50,7 +50,7 @@ def spark_english_stop_words() -> tuple[str, ...]:
     raise FileNotFoundError("Spark ML jar not found")
 
 
-def _fill(sql: str) -> str:
+def fill_placeholders(sql: str) -> str:
     for key, value in PLACEHOLDERS.items():
         sql = sql.replace(key, value)
     if ":stop_words" in sql:
@@ -79,6 +79,6 @@ def fixed_network_sql() -> str:
 def reference_sql() -> dict[str, str]:
     """Query name -> SQL text, for every statement in this folder and the
     generated statement of the fixed network."""
-    statements = {p.stem: _fill(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}
+    statements = {p.stem: fill_placeholders(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}
     statements["predict_weather_sentiment"] = fixed_network_sql()
     return statements
