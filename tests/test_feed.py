@@ -25,6 +25,7 @@ def _feed(spark, rows):
     return spark.createDataFrame(full, POST_FEED_SCHEMA)
 
 
+# Made-up deliveries for the test: replays, a null text and a null feed.
 ROWS = [
     (1, 1, 5, "a :)", (50.0, 1.0)), (1, 2, 1, "a :)", (50.0, 1.0)), (1, 2, 1, "a :)", (50.0, 1.0)),
     (2, 3, 2, "b"), (2, 3, 2, "b"), (3, 1, 0, None), (4, None, 3, "d :("), (4, 1, 3, "d :("),

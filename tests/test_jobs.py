@@ -33,6 +33,7 @@ def test_csv_export_round_trip(spark):
 def test_land_job_upserts_and_reruns_unchanged(spark):
     folder = fresh_work_path(spark, "feed")
     out = fresh_work_path(spark, "landed")
+    # Made-up deliveries for the test.
     first = _feed(spark, [(1, 1, 5, "a"), (1, 2, 1, "a"), (2, 1, 3, None), (3, 3, 2, "c")])
     first.write.parquet(folder)
     jobs.land_post_feed(spark, folder, out)

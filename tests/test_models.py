@@ -18,6 +18,7 @@ from skymood.operators.metrics import binary_metrics, binary_metrics_with_scores
 from skymood.plans.weather import LAYERS, fixed_network_weights
 from skymood.session import fresh_work_path
 
+# Made-up training texts for the test.
 TRAIN = [("good good sun", 1.0), ("good day", 1.0), ("bad rain day", 0.0)]
 
 

@@ -13,6 +13,7 @@ def _lines(spark, lines):
 
 
 def test_labelled_csv(spark):
+    # Made-up labelled lines, several deliberately malformed.
     lines = ['"4","1","d","q","u","fine, thanks"', '"0","1","d","q","u","a ""bad"" day"',
              '"2","1","d","q","u","meh"', '"4","1","","q","u","x"', 'no quotes at all', '"4","1"',
              '"x","1","d","q","u","y"', '"0","1","d","q","u","cut "," here"', '"4","1","d","q","u","end","']
@@ -24,6 +25,7 @@ def test_labelled_csv(spark):
 
 
 def test_geo_lines(spark):
+    # Made-up located lines, several deliberately malformed.
     lines = ["51.5,-0.1,1451152800000,", "x,-0.1,1451152800000,hi", "51.5,-0.1,1451152800000,hi",
              "51.5,-0.1,1451152800000,hi", " 5.15E1 , -0.1 ,1451152800000,a,b", "1,2,3.5,t",
              "1,2", "", "1,2,1e3,t", "NaN,1,2,t", "1,2, 3,t"]
@@ -39,6 +41,7 @@ def test_geo_lines(spark):
 
 
 def test_observations(spark):
+    # Made-up observation strings, several deliberately malformed.
     values = ["0.5,2.9E2,100000,50", "0.5,,100000,50", "0.5,NaN,100000,50", "0.5,290,100000",
               " 0.25 , 280 ,1e5, 40 ", "0.5,290,100000,50,1", None, "0.5,1e999,1,1"]
     df = spark.createDataFrame([(v,) for v in values], "value string")

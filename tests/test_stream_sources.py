@@ -16,6 +16,7 @@ T0 = dt.datetime(2026, 10, 5)
 
 
 def test_json_landing_to_emoticon_lines(spark):
+    # Made-up posts for the test, with a replay, an off-form tag and a null text.
     rows = [(1, 1, T0, 1, 1, "en", "nice :)\r\nday", None, None),
             (1, 2, T0, 1, 1, "en", "nice :)\r\nday", None, None),
             (2, 1, T0, 2, 1, "EN", "loud :)", None, None),

@@ -9,6 +9,7 @@ from skymood.functions import text as tx
 from skymood.functions.lexicon import NEGATIVE_TERMS, POSITIVE_TERMS
 from skymood.operators.corpus import prepare_emoticon_corpus
 
+# Made-up post texts and what each cleaning stage makes of them.
 CHAIN = [
     ("@Bob I'm sooooo HAPPY!!! http://t.co/x :)", "USERNAME i'm soo happy!!! URL :)", "im soo happy",
      ["im", "soo", "happy"]),
