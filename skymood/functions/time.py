@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 CYCLE_MS = 6 * 3600 * 1000
 DAY_MS = 24 * 3600 * 1000
+# Spark timestamps count microseconds in a 64-bit integer; times beyond this
+# many milliseconds from the epoch have no timestamp, and their cycle is null.
+MAX_ABS_MS = (2 ** 63 - 1) // 1000 - DAY_MS
 
 
 def _col(c: Column | str) -> Column:
@@ -28,9 +31,14 @@ def cycle_start_ms(ms: Column | str) -> Column:
     return m - F.pmod(m, F.lit(CYCLE_MS))
 
 
+def in_range(ms: Column | str) -> Column:
+    """True for epoch milliseconds that a Spark timestamp can hold."""
+    return F.abs(_col(ms)) <= F.lit(MAX_ABS_MS)
+
+
 def forecast_cycle(ms: Column | str) -> Column:
     """Cycle containing the time, as a timestamp (an instant, so zone-free)."""
-    return F.timestamp_millis(cycle_start_ms(ms))
+    return F.when(in_range(ms), F.timestamp_millis(cycle_start_ms(ms)))
 
 
 def _utc_date(ms: Column) -> Column:
@@ -39,7 +47,7 @@ def _utc_date(ms: Column) -> Column:
 
 def cycle_number(ms: Column | str) -> Column:
     """Cycle as the number yyyyMMddHH in UTC, for example 2015122618."""
-    start = cycle_start_ms(ms)
+    start = F.when(in_range(ms), cycle_start_ms(ms))
     day = _utc_date(start)
     hour = (F.pmod(start, F.lit(DAY_MS)) / F.lit(3600 * 1000)).cast("bigint")
     return (F.year(day).cast("bigint") * 1000000 + F.month(day) * 10000

@@ -63,7 +63,8 @@ def rmse(df: DataFrame, label_col: str, prediction_col: str) -> Column:
     return F.sqrt(F.avg(F.pow(F.col(label_col) - F.col(prediction_col), 2)))
 
 
-def pearson(df: DataFrame, x: str, y: str) -> Column:
-    """Aggregate expression: Pearson correlation; null when a variance is zero
-    or fewer than two rows (Spark's ``corr`` semantics)."""
-    return F.corr(x, y)
+def pearson(x: str, y: str) -> Column:
+    """Aggregate expression: Pearson correlation of two columns; null with
+    fewer than two rows or when either variance is zero, where ``corr``
+    would divide by zero."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

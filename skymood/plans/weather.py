@@ -12,7 +12,7 @@ from skymood.functions.geo import Box
 from skymood.functions.numbers import parse_decimal
 from skymood.models.network import WeatherNetwork, WeatherNetworkModel, predict
 from skymood.models.sentiment import save_model
-from skymood.operators.metrics import rmse
+from skymood.operators.metrics import pearson, rmse
 from skymood.plans.store import load_or_train, model_path
 from skymood.sources.lines import parse_observations as _parse_observations
 from skymood.sources.tables import read_table
@@ -91,7 +91,7 @@ def sentiment_by_temperature_band(spark: SparkSession, folder: str, width: float
 def weather_sentiment_correlation(spark: SparkSession, folder: str) -> DataFrame:
     obs = observations(spark, folder)
     return obs.agg(F.count(F.lit(1)).alias("n"), F.avg("polarity").alias("mean_polarity"),
-                   *[F.corr("polarity", c).alias(f"r_{c}") for c in FEATURES])
+                   *[pearson("polarity", c).alias(f"r_{c}") for c in FEATURES])
 
 
 # --- the fixed network -------------------------------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skymood.functions.geo import EUROPE, Box
-from skymood.functions.time import forecast_cycle
+from skymood.functions.time import forecast_cycle, in_range
 from skymood.models.sentiment import score
 from skymood.operators.maps import with_map_cell
 from skymood.operators.posts import LANDED_COLUMNS, land_partial, locate, merge_landed, rejected_posts
@@ -173,7 +173,7 @@ def stream_posts_per_cycle(feed: DataFrame, path: str, checkpoint: str, lateness
     updated counts are written as a partial; the newest partial of a window
     holds its count.
     """
-    events = (feed.where(F.col("created_ms").isNotNull())
+    events = (feed.where(F.col("created_ms").isNotNull() & in_range("created_ms"))
               .select(F.timestamp_millis("created_ms").alias("created_at"))
               .withWatermark("created_at", lateness))
     counts = events.groupBy(F.window("created_at", "6 hours")).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -127,3 +127,12 @@ def test_network_learns_and_reloads(spark):
     again = nn.WeatherNetworkModel.load(path).transform(df)
     assert [r.prediction for r in scored.collect()] == [r.prediction for r in again.collect()]
     assert os.path.basename(path)
+
+
+def test_pearson_is_null_when_undefined(spark):
+    from skymood.operators.metrics import pearson
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, 2.0), (3.0, 2.0)], "x double, y double")
+    row = df.agg(pearson("x", "y").alias("r"), pearson("x", "x").alias("s")).first()
+    assert row.r is None and row.s == pytest.approx(1.0)
+    one = spark.createDataFrame([(1.0, 2.0)], "x double, y double").agg(pearson("x", "y").alias("r")).first()
+    assert one.r is None

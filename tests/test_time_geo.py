@@ -75,3 +75,10 @@ def test_grid_url(spark):
     assert "leftlon=-27&rightlon=45&toplat=73&bottomlat=33" in url
     west = spark.range(1).select(grid_url(F.lit(0), Box(33, -27.9, 73, 45)).alias("u")).first().u
     assert "leftlon=-27&" in west
+
+
+def test_times_beyond_timestamps_give_null_cycles(spark):
+    huge = 9_000_000_000_000_000_000
+    row = spark.range(1).select(forecast_cycle(F.lit(huge)).alias("c"), cycle_key(F.lit(huge)).alias("k"),
+                                cycle_number(F.lit(-huge)).alias("n")).first()
+    assert row.c is None and row.k is None and row.n is None
