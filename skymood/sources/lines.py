@@ -31,7 +31,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def _geo_fields(line: Column) -> Column:
     pieces = F.split(line, ",", -1)
     return F.struct(
-        F.size(pieces).alias("n"),
+        F.coalesce(F.size(pieces), F.lit(0)).alias("n"),
         parse_decimal(F.get(pieces, 0)).alias("lat"),
         parse_decimal(F.get(pieces, 1)).alias("lon"),
         parse_integer(F.get(pieces, 2)).alias("created_ms"),
@@ -78,7 +78,7 @@ def _csv_fields(line: Column) -> Column:
                        lambda acc, i: F.when(F.element_at(raw, i) != "", i).otherwise(acc))
     pieces = F.transform(F.slice(raw, 1, last), lambda p: F.replace(p, F.lit('"'), F.lit("")))
     return F.struct(
-        line.contains(SEPARATOR).alias("has_sep"),
+        F.coalesce(line.contains(SEPARATOR), F.lit(False)).alias("has_sep"),
         F.size(pieces).alias("n"),
         F.exists(pieces, lambda p: p == "").alias("has_empty"),
         parse_decimal(F.get(pieces, 0)).alias("sentiment"),

@@ -47,3 +47,12 @@ def test_observations(spark):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     got = sorted(tuple(r) for r in parse_observations(df).collect())
     assert got == [(0.25, 280.0, 100000.0, 40.0), (0.5, 290.0, 100000.0, 50.0)]
+
+
+def test_null_lines_are_rejected(spark):
+    lines = spark.createDataFrame([(1, "training", None)], "line_no bigint, source string, line string")
+    assert parse_labelled_csv(lines).count() == 0
+    assert [r.reason for r in corpus_line_rejects(lines).collect()] == ["no_separator"]
+    geo = spark.createDataFrame([(None,)], "line string")
+    assert parse_geo_lines(geo).count() == 0
+    assert [r.reason for r in geo_line_rejects(geo).collect()] == ["too_few_fields"]
