@@ -49,6 +49,7 @@ def prepare_labelled_corpus(spark: SparkSession, training: str, test: str, outpu
 
 
 def prepare_emoticon_corpus(spark: SparkSession, inputs: list[str], output: str) -> None:
+    """Write the emoticon corpus (distinct stripped texts with labels) as Parquet."""
     write_parquet(corpus_ops.prepare_emoticon_corpus(_text(spark, inputs)), output)
 
 
@@ -65,10 +66,13 @@ def _train(spark: SparkSession, train: DataFrame, test: DataFrame, model_path: s
 
 
 def train_labelled_sentiment(spark: SparkSession, training: str, test: str, model_path: str) -> dict:
+    """Fit on the parsed training corpus, save the model and return metrics on the test corpus."""
     return _train(spark, spark.read.parquet(training), spark.read.parquet(test), model_path)
 
 
 def train_emoticon_sentiment(spark: SparkSession, corpus: str, model_path: str, seed: int = 42) -> dict:
+    """Fit on a seeded 90/10 split of the emoticon corpus, save the model and return holdout
+    metrics."""
     split = corpus_ops.assign_split(spark.read.parquet(corpus), ["raw_text"], (0.9, 0.1), seed)
     return _train(spark, split.where("part = 'train'").drop("part"),
                   split.where("part = 'test'").drop("part"), model_path)
@@ -76,6 +80,7 @@ def train_emoticon_sentiment(spark: SparkSession, corpus: str, model_path: str,
 
 def build_observations(spark: SparkSession, inputs: list[str], grid: str, model_path: str,
                        output: str) -> None:
+    """Write one observation per parsed located post: place, time, polarity and weather."""
     posts = line_parsers.parse_geo_lines(_text(spark, inputs))
     scored = score(posts, PipelineModel.load(model_path))
     joined = join_weather(scored, spark.read.parquet(grid))
@@ -84,21 +89,25 @@ def build_observations(spark: SparkSession, inputs: list[str], grid: str, model_
 
 def export_happiness(spark: SparkSession, inputs: list[str], model_path: str, output: str,
                      single_file: bool = False) -> None:
+    """Write the headerless happiness export ``lat,lon,cycle,polarity``."""
     scored = score(line_parsers.parse_geo_lines(_text(spark, inputs)), PipelineModel.load(model_path))
     write_csv(scored.select("lat", "lon", cycle_key("created_ms").alias("cycle"), "polarity"), output, single_file)
 
 
 def export_weather(spark: SparkSession, inputs: list[str], grid: str, output: str,
                    single_file: bool = False) -> None:
+    """Write the headerless weather export ``lat,lon,created_ms,temperature,pressure,humidity``."""
     joined = join_weather(line_parsers.parse_geo_lines(_text(spark, inputs)), spark.read.parquet(grid))
     write_csv(joined.select("lat", "lon", "created_ms", *FEATURES), output, single_file)
 
 
 def geo_line_rejects(spark: SparkSession, inputs: list[str], output: str) -> None:
+    """Write the quarantine table of unparseable located lines."""
     write_parquet(line_parsers.geo_line_rejects(_text(spark, inputs)), output)
 
 
 def train_weather_model(spark: SparkSession, observations: str, model_path: str, seed: int = 42) -> dict:
+    """Fit scaler and network on 90% of the observations, save them and return holdout errors."""
     obs = spark.read.parquet(observations).select("polarity", *FEATURES).dropna()
     train, test = obs.randomSplit([0.9, 0.1], seed)
     model = weather_pipeline(seed=seed).fit(train)
@@ -171,4 +180,5 @@ def run_stream(spark: SparkSession, job: str, feed: str, output: str, checkpoint
 
 
 def report(result) -> None:
+    """Print a job's result as one JSON line."""
     print(json.dumps(result, default=str))

@@ -32,6 +32,8 @@ WORK_COLUMNS = ("_tokens", "_terms", "features", "rawPrediction")
 def sentiment_pipeline(text_col: str = "raw_text", label_col: str = "label",
                        smoothing: float = 0.5, num_features: int = NUM_FEATURES,
                        stop_words: list[str] | None = None) -> Pipeline:
+    """The unfitted sentiment pipeline (cleaning, stop words, hashed counts, naive Bayes, column
+    drop)."""
     tokens = SQLTransformer(statement=f"SELECT *, {tokens_sql(text_col)} AS _tokens FROM __THIS__")
     remover = StopWordsRemover(inputCol="_tokens", outputCol="_terms")
     if stop_words is not None:
@@ -51,6 +53,7 @@ def drop_columns(columns) -> SQLTransformer:
 
 
 def fit_sentiment(train: DataFrame, **kwargs) -> PipelineModel:
+    """Fit the sentiment pipeline on ``raw_text`` and ``label``."""
     return sentiment_pipeline(**kwargs).fit(train.select("raw_text", "label"))
 
 
@@ -66,10 +69,12 @@ def score(df: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
+    """Save a fitted pipeline, replacing earlier output."""
     model.write().overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved pipeline."""
     return PipelineModel.load(path)
 
 
@@ -83,4 +88,5 @@ def model_exists(spark: SparkSession, path: str) -> bool:
 
 
 def predicted_label(polarity: str = "polarity") -> F.Column:
+    """1.0 where polarity exceeds 0.5, else 0.0."""
     return F.when(F.col(polarity) > 0.5, 1.0).otherwise(0.0)

@@ -20,14 +20,18 @@ WEATHER = ["temperature", "pressure", "humidity"]
 
 
 def parse_geo_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct collected located lines parsed into latitude, longitude, creation time and text."""
     return line_parsers.parse_geo_lines(read_table(spark, folder, "geo_lines"))
 
 
 def geo_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The located lines that cannot be parsed, with the first failing check and their count, for a
+    quarantine table."""
     return line_parsers.geo_line_rejects(read_table(spark, folder, "geo_lines"))
 
 
 def count_geo_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every collected located line, repeats and malformed lines included."""
     return read_table(spark, folder, "geo_lines").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -47,6 +51,8 @@ def with_weather(spark: SparkSession, folder: str, posts: DataFrame) -> DataFram
 
 
 def export_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every parsed located post with the weather at its place and forecast cycle, for the weather
+    export."""
     joined = with_weather(spark, folder, parse_geo_lines(spark, folder))
     return joined.select("lat", "lon", "created_ms", *WEATHER)
 
@@ -57,6 +63,8 @@ def scored_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_happiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Every parsed located post with its forecast cycle and emoticon-model polarity, for the
+    happiness export."""
     scored = scored_posts(spark, folder)
     return scored.select("lat", "lon", cycle_key("created_ms").alias("cycle"), "polarity")
 
@@ -68,6 +76,8 @@ def build_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cycle: parsed posts with complete, partial or no weather, to spot missing grid files and
+    off-grid posts."""
     joined = with_weather(spark, folder, parse_geo_lines(spark, folder))
     present = sum(F.col(c).isNotNull().cast("int") for c in WEATHER)
     return (joined.select(forecast_cycle("created_ms").alias("cycle"), present.alias("k"))
@@ -78,6 +88,7 @@ def weather_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts_per_cycle_cell(spark: SparkSession, folder: str, box: Box = EUROPE) -> DataFrame:
+    """Parsed located posts per forecast cycle and 100 km map cell."""
     cells = with_map_cell(parse_geo_lines(spark, folder), box=box).where("in_map")
     return (cells.groupBy(cycle_key("created_ms").alias("cycle"), "cell_y", "cell_x")
             .agg(F.count(F.lit(1)).alias("n_posts")))

@@ -66,27 +66,34 @@ def emoticon_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strip_retweet_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each collected emoticon line next to its text without the retweet mark and edge blanks."""
     lines = read_table(spark, folder, "emo_lines")
     return lines.select("batch_time", "line", strip_retweet("line").alias("stripped"))
 
 
 def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected texts captured twice or more, with their counts and first and last batch."""
     return _repeated_texts(read_table(spark, folder, "emo_lines"))
 
 
 def collection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: collected lines, distinct texts, and distinct texts labelled positive or negative."""
     return _collection_summary(read_table(spark, folder, "emo_lines"))
 
 
 def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: exact line count and an estimate of distinct texts that stays cheap at any volume."""
     return _approx_distinct(read_table(spark, folder, "emo_lines"))
 
 
 def count_emoticon_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every collected emoticon line, repeats and empty lines included."""
     return read_table(spark, folder, "emo_lines").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def token_counts_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences and texts per label and term over the emoticon corpus: the naive Bayes
+    sufficient statistics."""
     return _token_counts(emoticon_corpus(spark, folder))
 
 
@@ -96,6 +103,8 @@ def fit_naive_bayes_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_labelled_corpus(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """A reproducible 90/10 train/test assignment of the labelled training rows, by a seeded hash
+    of line_no."""
     training = labelled_corpus(spark, folder).where(F.col("source") == "training")
     return assign_split(training, ["line_no"], (0.9, 0.1), seed).select("line_no", "part")
 
@@ -161,12 +170,16 @@ def emoticon_model(spark: SparkSession, folder: str) -> PipelineModel:
 
 
 def train_emoticon_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the emoticon-labelled model on a seeded 90/10 split, save it for the scoring jobs and
+    report its holdout metrics."""
     model, metrics = train_emoticon_model(spark, folder)
     save_model(model, model_path(spark, EMOTICON_MODEL, folder))
     return metrics
 
 
 def train_labelled_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the labelled model on the training file, save it and report its metrics on the test
+    file."""
     model, metrics = train_labelled_model(spark, folder)
     save_model(model, model_path(spark, LABELLED_MODEL, folder))
     return metrics
@@ -181,6 +194,7 @@ def evaluate_emoticon_model_on_labelled(spark: SparkSession, folder: str) -> Dat
 # --- scoring -----------------------------------------------------------------
 
 def score_feed_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery scored by the saved emoticon model: polarity and predicted class."""
     feed = read_table(spark, folder, "post_feed").select("post_id", "feed", "received_at", "raw_text")
     scored = score(feed, emoticon_model(spark, folder))
     return scored.select("post_id", "feed", "received_at", "polarity", "prediction")

@@ -26,6 +26,8 @@ SPLIT_SEED = 42
 
 
 def pivot_weather_grid(spark: SparkSession, folder: str, box: Box | None = None) -> DataFrame:
+    """The long-format grid as one row per cycle and point with pressure, temperature and humidity
+    columns."""
     wide = _pivot(read_table(spark, folder, "weather_grid"), DEFAULT_METRICS, box)
     return wide.select("cycle", "lat", "lon", "pressure", "temperature", "humidity")
 
@@ -61,6 +63,7 @@ def observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The observation strings parsed into polarity, temperature, pressure and humidity."""
     return observations(spark, folder)
 
 
@@ -81,6 +84,7 @@ def scale_weather_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_by_temperature_band(spark: SparkSession, folder: str, width: float = 5.0) -> DataFrame:
+    """Mean polarity, humidity and pressure per 5 K temperature band of the observations."""
     obs = observations(spark, folder)
     band = (F.floor(F.col("temperature") / F.lit(width)) * F.lit(width)).cast("double")
     return obs.groupBy(band.alias("band")).agg(
@@ -89,6 +93,8 @@ def sentiment_by_temperature_band(spark: SparkSession, folder: str, width: float
 
 
 def weather_sentiment_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of polarity with temperature, pressure and humidity over all
+    observations."""
     obs = observations(spark, folder)
     return obs.agg(F.count(F.lit(1)).alias("n"), F.avg("polarity").alias("mean_polarity"),
                    *[pearson("polarity", c).alias(f"r_{c}") for c in FEATURES])
@@ -128,6 +134,7 @@ def weather_from_text(text: str = "value") -> F.Column:
 
 
 def weather_pipeline(max_iter: int = 1000, tol: float = 0.01, seed: int = 42) -> Pipeline:
+    """Assembler, min-max scaler and the sigmoid network, as one saveable pipeline."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_input"),
         MinMaxScaler(inputCol="raw_input", outputCol="input"),
@@ -186,6 +193,7 @@ def weather_model(spark: SparkSession, folder: str) -> PipelineModel:
 
 
 def score_weather_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid observation with the saved weather regressor's predicted polarity."""
     scored = weather_model(spark, folder).transform(observations(spark, folder))
     return scored.select(*_FIELDS, "prediction")
 

@@ -35,11 +35,14 @@ def geo_lines(feed: DataFrame, box: Box = EUROPE, langs=("en",)) -> DataFrame:
 
 def collect_emoticon_posts(feed: DataFrame, path: str, checkpoint: str, interval: str = "5 minutes",
                            available_now: bool = False) -> StreamingQuery:
+    """Start the emoticon collector: English posts with a tracked term, one text line each."""
     writer = emoticon_lines(feed).select(F.col("line").alias("value")).writeStream.format("text")
     return start(writer.outputMode("append"), checkpoint, interval, available_now, path)
 
 
 def collect_geo_posts(feed: DataFrame, path: str, checkpoint: str, box: Box = EUROPE,
                       interval: str = "5 minutes", available_now: bool = False) -> StreamingQuery:
+    """Start the located collector: English posts inside the box as ``lat,lon,created_ms,text``
+    lines."""
     writer = geo_lines(feed, box).select(F.col("line").alias("value")).writeStream.format("text")
     return start(writer.outputMode("append"), checkpoint, interval, available_now, path)

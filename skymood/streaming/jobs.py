@@ -138,6 +138,7 @@ def stream_dedup_posts(feed: DataFrame, path: str, checkpoint: str, delay_ms: in
 
 
 def read_dedup_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The deliveries kept by ``stream_dedup_posts``."""
     return _read_partials(spark, path, DEDUP_SCHEMA).select(*DELIVERY)
 
 
@@ -197,6 +198,7 @@ def _latest_counts(parts: DataFrame) -> DataFrame:
 
 
 def read_posts_per_cycle(spark: SparkSession, path: str) -> DataFrame:
+    """The latest count of every window written by ``stream_posts_per_cycle``."""
     latest = _latest_counts(_read_state(spark, path, CYCLE_PARTIAL_SCHEMA))
     return latest.select("cycle", F.col("n_rows").cast("bigint").alias("n_rows"))
 
@@ -231,11 +233,13 @@ def _merge_landed_partials(parts: DataFrame) -> DataFrame:
 
 
 def read_landed_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The posts table maintained by ``stream_land_post_feed``."""
     parts = _read_state(spark, f"{path}/posts", LANDED_PARTIAL_SCHEMA)
     return merge_landed(parts).select("post_id", *LANDED_COLUMNS, "first_received_at", "deliveries")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected deliveries of ``stream_land_post_feed`` with their reasons."""
     return _read_partials(spark, f"{path}/quarantine", f"{DEDUP_SCHEMA}, reason string").drop(BATCH_COLUMN)
 
 
@@ -274,6 +278,7 @@ def _sum_cells(parts: DataFrame) -> DataFrame:
 
 
 def read_happiness_grid(spark: SparkSession, path: str) -> DataFrame:
+    """The live map maintained by ``stream_happiness_grid``."""
     total = _sum_cells(_read_state(spark, path, MAP_PARTIAL_SCHEMA))
     return total.select("cycle", "cell_y", "cell_x", "n_posts",
                         (F.col("polarity_sum") / F.col("n_posts")).alias("level"))
