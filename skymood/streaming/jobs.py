@@ -220,8 +220,12 @@ def stream_land_post_feed(feed: DataFrame, path: str, checkpoint: str, compact_e
     spark = feed.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_partial(land_partial(batch), f"{path}/posts", batch_id)
-        _write_partial(rejected_posts(batch).select(*DELIVERY, "reason"), f"{path}/quarantine", batch_id)
+        batch = batch.persist()
+        try:
+            _write_partial(land_partial(batch), f"{path}/posts", batch_id)
+            _write_partial(rejected_posts(batch).select(*DELIVERY, "reason"), f"{path}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
         _maybe_compact(spark, f"{path}/posts", LANDED_PARTIAL_SCHEMA, batch_id, _merge_landed_partials,
                        compact_every)
 
