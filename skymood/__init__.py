@@ -1,0 +1 @@
+"""Sentiment of short social posts against the weather, as Spark jobs."""

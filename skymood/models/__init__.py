@@ -1,0 +1 @@
+"""The sentiment pipeline and the weather regression network."""

@@ -1,0 +1 @@
+"""DataFrame operators: filters, landing, the weather join, feed and corpus statistics, maps, metrics."""

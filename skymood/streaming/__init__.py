@@ -1,0 +1 @@
+"""Structured Streaming sources, collectors and continuous jobs over the post feed."""
