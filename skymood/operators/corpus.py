@@ -88,19 +88,39 @@ def approx_distinct_texts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
                                     F.approx_count_distinct("text", rsd).alias("approx_distinct"))
 
 
+def term_runs(terms: F.Column) -> F.Column:
+    """array<struct<token, occ>>: each distinct term of the array with its
+    number of occurrences, by sorting and measuring runs (n log n per row).
+
+    Lambdas below only touch their own arguments; every other array is a
+    function argument, so it is evaluated once per row even after the
+    optimiser inlines it.
+    """
+    ordered = F.array_sort(terms)
+    n = F.size(ordered)
+    previous = F.concat(F.array(F.lit(None).cast("string")), F.slice(ordered, 1, F.greatest(n - 1, F.lit(0))))
+    is_start = F.zip_with(ordered, previous, lambda cur, prev: ~cur.eqNullSafe(prev))
+    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
+    starts = F.filter(F.zip_with(positions, is_start, lambda p, start: F.when(start, p)),
+                      lambda p: p.isNotNull())
+    following = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(n + 1))
+    counts = F.zip_with(starts, following, lambda first, nxt: nxt - first)
+    zipped = F.arrays_zip(F.array_distinct(ordered).alias("token"), counts.alias("occ"))
+    return F.when(n > 0, zipped).otherwise(F.slice(zipped, 1, 0))
+
+
 def token_counts_by_label(corpus: DataFrame, text_col: str = "raw_text") -> DataFrame:
     """Per label and token: total occurrences and number of texts holding it.
 
-    Corpus rows are distinct texts. Each text emits one row per distinct token
-    with its count inside the text, so texts are never shuffled and the only
-    shuffle is the partially aggregated (label, token) count.
+    Corpus rows are distinct texts. Each text emits one row per distinct term
+    with its count inside the text (sort and count runs), so texts are never
+    shuffled and the only shuffle is the partially aggregated (label, token)
+    count.
     """
     terms = corpus.select("label", model_terms(text_col).alias("terms"))
-    per_text = terms.select("label", "terms", F.explode(F.array_distinct("terms")).alias("token"))
-    occ = per_text.select("label", "token",
-                          F.size(F.filter("terms", lambda t: t == F.col("token"))).alias("occ"))
-    return occ.groupBy("label", "token").agg(
-        F.sum("occ").cast("bigint").alias("n_occurrences"), F.count(F.lit(1)).alias("n_texts"))
+    runs = terms.select("label", F.explode(term_runs(F.col("terms"))).alias("r"))
+    return runs.groupBy("label", F.col("r.token").alias("token")).agg(
+        F.sum("r.occ").cast("bigint").alias("n_occurrences"), F.count(F.lit(1)).alias("n_texts"))
 
 
 def naive_bayes_table(corpus: DataFrame, smoothing: float = 0.5, labels=(0.0, 1.0),

@@ -136,3 +136,11 @@ def test_pearson_is_null_when_undefined(spark):
     assert row.r is None and row.s == pytest.approx(1.0)
     one = spark.createDataFrame([(1.0, 2.0)], "x double, y double").agg(pearson("x", "y").alias("r")).first()
     assert one.r is None
+
+
+def test_term_runs(spark):
+    from skymood.operators.corpus import term_runs
+    df = spark.createDataFrame([(["b", "a", "b", "", "b"],), ([],), ([""],), (["x"] * 3 + ["y"],)],
+                               "t array<string>")
+    got = [sorted((x.token, x.occ) for x in r.runs) for r in df.select(term_runs(F.col("t")).alias("runs")).collect()]
+    assert got == [[("", 1), ("a", 1), ("b", 3)], [], [("", 1)], [("x", 3), ("y", 1)]]
