@@ -20,6 +20,7 @@ STREAM_JOBS = ["collect-emoticon-posts", "collect-geo-posts", "stream-dedup-post
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="skymood")
     parser.add_argument("job")
     parser.add_argument("--input", nargs="+", default=[])

@@ -32,8 +32,10 @@ def parse_integer(text: Column | str) -> Column:
 
 
 def is_decimal(text: Column | str) -> Column:
+    """True when the text is a finite decimal number."""
     return F.coalesce(parse_decimal(text).isNotNull(), F.lit(False))
 
 
 def is_integer(text: Column | str) -> Column:
+    """True when the text is a base-10 integer that fits in a bigint."""
     return F.coalesce(parse_integer(text).isNotNull(), F.lit(False))

@@ -106,10 +106,12 @@ def contains_any(text: Column | str, terms) -> Column:
 
 
 def has_positive(text: Column | str, terms=POSITIVE_TERMS) -> Column:
+    """True when the text holds a positive emoticon term."""
     return contains_any(text, terms)
 
 
 def has_negative(text: Column | str, terms=NEGATIVE_TERMS) -> Column:
+    """True when the text holds a negative emoticon term."""
     return contains_any(text, terms)
 
 

@@ -27,6 +27,7 @@ def cycle_index(ms: Column | str) -> Column:
 
 
 def cycle_start_ms(ms: Column | str) -> Column:
+    """Epoch milliseconds of the start of the cycle containing the time."""
     m = _col(ms)
     return m - F.pmod(m, F.lit(CYCLE_MS))
 

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 
 def weight_count(layers: list[int]) -> int:
+    """Number of weights and biases of a network with these layer sizes."""
     return sum(layers[i + 1] * (layers[i] + 1) for i in range(len(layers) - 1))
 
 
@@ -47,6 +48,7 @@ def unpack(weights: np.ndarray, layers: list[int]) -> list[tuple[np.ndarray, np.
 
 
 def pack(params: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """[(W_l, b_l)] -> flat weight vector, the inverse of ``unpack``."""
     return np.concatenate([np.concatenate([w.ravel(), b]) for w, b in params])
 
 

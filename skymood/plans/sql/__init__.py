@@ -51,6 +51,7 @@ def spark_english_stop_words() -> tuple[str, ...]:
 
 
 def fill_placeholders(sql: str) -> str:
+    """Replace the emoticon and stop-word placeholders of a statement."""
     for key, value in PLACEHOLDERS.items():
         sql = sql.replace(key, value)
     if ":stop_words" in sql:

@@ -21,6 +21,7 @@ _LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
 def model_path(spark: SparkSession, name: str, folder: str) -> str:
+    """Folder of a named model for an input folder, under the checkpoint root."""
     return work_path(spark, "models", f"{name}-{MODEL_VERSION}-{folder_key(folder)}")
 
 

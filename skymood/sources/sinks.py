@@ -15,6 +15,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a table written by ``write_parquet``."""
     return spark.read.parquet(path)
 
 

@@ -60,6 +60,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in a folder of one Parquet file or folder per table."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
