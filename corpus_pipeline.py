@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymood.llm import queries
+from skymood.llm.likely import mark_likely
 from skymood.llm.ngram_join import similar_documents
 from skymood.llm.packing import pack_documents
 from skymood.llm.quality import quality_score, with_statistics
@@ -40,12 +41,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Of rows that repeat an id one stays; rows without an id all stay.
     """
-    groups = similar_documents(docs)
+    groups = written(similar_documents(docs), "groups")
     others = groups.where("class_id <> doc_id").select("doc_id")
     repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    return (kept.join(repeated, "doc_id", "left_anti")
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns))
+    # Only texts that may have to go are moved.
+    marked = mark_likely(docs, others.union(repeated), "doc_id", "_likely")
+    doubtful = marked.where("_likely").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return marked.where("not _likely").unionByName(doubtful).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
