@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymood.llm.components import component_labels
+from skymood.llm.likely import mark_likely
 from skymood.llm.storage import written
 from skymood.llm.text_bytes import mix, slices, words
 
@@ -198,7 +199,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                .groupBy("n", "who").agg(F.min(F.struct("slot", "leaf")).alias("at")).select("at.*", "n"))
     met = written(stays.join(crowded, ["slot", "leaf"]), "ngrams")
     needed = met.select("id").distinct()
-    bodies = (embedded.join(needed, "id", "left_semi").join(placed.select("id", "low", "high", "leaves"), ["id", "low", "high"])
+    bodies = (mark_likely(embedded, needed, "id", "likely").where("likely").drop("likely")
+              .join(needed, "id", "left_semi").join(placed.select("id", "low", "high", "leaves"), ["id", "low", "high"])
               .join(copies.select(F.col("set_id").alias("id"), "low", "high", "weight"), ["id", "low", "high"])
               .select("id", "weight", "leaves", "grams").dropDuplicates(["id"]))
     # A leaf of many sets is cut into blocks; each pair of blocks is a group.
