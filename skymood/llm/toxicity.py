@@ -27,8 +27,8 @@ _WRITTEN_FOR = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 # Phrases in which a term is innocent.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "scum of the pond", "toxic waste", "stupid question")
 
-SAMPLE_TOXIC = 1_000  # labelled texts that the lexicon is learned from, at most
-SAMPLE_CLEAN = 4_000
+SAMPLE_TOXIC = 700  # labelled texts that the lexicon is learned from, at most
+SAMPLE_CLEAN = 2_800
 SHORTEST_STEM, LONGEST_STEM = 4, 12
 LEAST_TEXTS = 3  # toxic texts of the sample that hold a term
 
@@ -155,7 +155,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     chosen = [labels.where((F.col(label) == value) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("label"))
               .dropDuplicates(["key"]).orderBy(F.xxhash64("key"), "key").limit(most)
               for value, most in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))]
-    sample = F.broadcast(chosen[0].unionByName(chosen[1]))  # 5,000 short rows at most
+    sample = F.broadcast(chosen[0].unionByName(chosen[1]))  # 3,500 short rows at most
     rows = (docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(sample, "key")
             .groupBy("key", "label").agg(F.min("text").alias("text")).select("text", "label").collect())
     return learn_lexicon([row["text"] or "" for row in rows], [row["label"] for row in rows])
