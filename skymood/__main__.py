@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"skymood-{a.job}")
     job = a.job
     if job in STREAM_JOBS:
-        jobs.run_stream(spark, job, a.input[0], a.output, a.checkpoint, a.model, a.grid, a.format,
+        jobs.run_stream(spark, job, a.input, a.output, a.checkpoint, a.model, a.grid, a.format,
                         a.interval, a.timeout)
     elif job in ("count-emoticon-lines", "count-geo-lines"):
         jobs.report({"n_lines": jobs.count_lines(spark, a.input)})
@@ -58,6 +58,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.export_weather(spark, a.input, a.grid, a.output, a.single_file)
     elif job == "geo-line-rejects":
         jobs.geo_line_rejects(spark, a.input, a.output)
+    elif job == "weather-file-manifest":
+        jobs.weather_file_manifest(spark, a.input, a.output)
     elif job == "train-weather-model":
         jobs.report(jobs.train_weather_model(spark, a.input[0], a.model))
     elif job == "happiness-map":

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymood.functions.time import cycle_key
@@ -20,10 +20,11 @@ from skymood.operators import corpus as corpus_ops
 from skymood.operators import posts as post_ops
 from skymood.operators.maps import fold_map, mean_map, with_map_cell
 from skymood.operators.metrics import binary_metrics
+from skymood.operators.weather_join import forecast_files
 from skymood.operators.weather_join import join_weather
 from skymood.plans.weather import FEATURES, weather_pipeline
 from skymood.sources import lines as line_parsers
-from skymood.sources.sinks import write_csv, write_parquet
+from skymood.sources.sinks import complete_parts, write_csv, write_parquet
 from skymood.sources.tables import POST_FEED_SCHEMA
 from skymood.streaming import collectors, jobs as stream_jobs
 from skymood.streaming.source import read_post_stream, run
@@ -109,7 +110,8 @@ def geo_line_rejects(spark: SparkSession, inputs: list[str], output: str) -> Non
 def train_weather_model(spark: SparkSession, observations: str, model_path: str, seed: int = 42) -> dict:
     """Fit scaler and network on 90% of the observations, save them and return holdout errors."""
     obs = spark.read.parquet(observations).select("polarity", *FEATURES).dropna()
-    train, test = obs.randomSplit([0.9, 0.1], seed)
+    parts = corpus_ops.assign_split(obs, obs.columns, (0.9, 0.1), seed)
+    train, test = (parts.where(F.col("part") == part).drop("part") for part in ("train", "test"))
     model = weather_pipeline(seed=seed).fit(train)
     model.write().overwrite().save(model_path)
     mean = train.agg(F.avg("polarity")).first()[0]
@@ -120,41 +122,77 @@ def train_weather_model(spark: SparkSession, observations: str, model_path: str,
                       ).first().asDict()
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``row_no``: the line's number over all files in order of their names.
+
+    Spark may read files in another order. Lines of one split of a file are
+    consecutive, so each split needs only the number of lines before it.
+    """
+    placed = lines.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+                          F.monotonically_increasing_id().alias("_id"))
+    splits = placed.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))  # a row for each split
+    return (placed.join(splits, ["_file", "_start"]).withColumn("row_no", F.col("_before") + F.col("_id") - F.col("_first"))
+            .drop("_file", "_start", "_id", "_first", "_n", "_before"))
+
+
 def happiness_map(spark: SparkSession, export: str, output: str, mode: str = "fold") -> None:
     """Map from a headerless happiness export ``lat,lon,cycle,polarity``.
 
-    The fold follows the export's line order, numbered by file and position.
+    The fold follows the export's lines by file name and position in the file.
     """
-    points = (spark.read.schema("lat double, lon double, cycle bigint, polarity double").csv(export)
-              .withColumn("row_no", F.monotonically_increasing_id()))
+    points = _numbered(spark.read.schema("lat double, lon double, cycle bigint, polarity double").csv(export))
     cells = with_map_cell(points.dropna(subset=["lat", "lon", "cycle", "polarity"])).where("in_map")
     result = fold_map(cells, "row_no") if mode == "fold" else mean_map(cells)
     write_parquet(result, output)
 
 
 def land_post_feed(spark: SparkSession, feed: str, output: str, fmt: str = "parquet") -> None:
-    """Upsert the feed into ``<output>/posts`` by post_id and quarantine
-    rejected rows in ``<output>/quarantine``. A rerun over the same input
-    writes the same table."""
+    """Upsert the feed into the posts table by post_id and quarantine rejected rows.
+
+    A post keeps its earliest delivery, and a delivery that was landed before
+    isn't counted again, so reruns and overlapping inputs in any order change
+    nothing. Every run writes complete new versions beside the old ones and
+    never alters these: a failed run leaves the last version in place. Old
+    versions may be deleted at any time. ``read_landed`` reads the newest.
+    """
     rows = spark.read.schema(POST_FEED_SCHEMA).format(fmt).load(feed)
-    landed = post_ops.land_posts(rows)
-    target = f"{output}/posts"
-    try:
-        current = spark.read.parquet(target)
-        merged = post_ops.upsert_by_key(current, landed)
-        staging = f"{output}/posts_next"
-        write_parquet(merged, staging)
-        write_parquet(spark.read.parquet(staging), target)
-    except Exception:
-        write_parquet(landed, target)
-    write_parquet(post_ops.rejected_posts(rows), f"{output}/quarantine")
+    deliveries, posts = post_ops.count_deliveries(rows), post_ops.land_partial(rows)
+    rejected = post_ops.rejected_posts(rows)
+    version = max(complete_parts(spark, f"{output}/posts", VERSION), default=0)
+    if version:
+        known = lambda table: spark.read.parquet(f"{output}/{table}/{VERSION}{version}")
+        deliveries = post_ops.merge_deliveries(known("deliveries"), deliveries)
+        posts = post_ops.merge_landed(known("posts").unionByName(posts))
+        rejected = known("quarantine").unionByName(rejected)
+    place = lambda table: f"{output}/{table}/{VERSION}{version + 1}"
+    write_parquet(deliveries, place("deliveries"))
+    write_parquet(rejected.distinct(), place("quarantine"))
+    counts = spark.read.parquet(place("deliveries")).groupBy("post_id").agg(F.sum("copies").alias("deliveries"))
+    # Posts come last: a version counts once they are complete.
+    write_parquet(posts.drop("deliveries").join(counts, "post_id"), place("posts"))
+
+
+VERSION = "version="
+
+
+def read_landed(spark: SparkSession, output: str, table: str = "posts") -> DataFrame:
+    """The newest complete version of ``posts``, ``deliveries`` or ``quarantine``."""
+    version = max(complete_parts(spark, f"{output}/posts", VERSION))
+    return spark.read.parquet(f"{output}/{table}/{VERSION}{version}").drop("first_feed")
+
+
+def weather_file_manifest(spark: SparkSession, inputs: list[str], output: str) -> None:
+    """Write the forecast cycles that located lines need, each with its file's address."""
+    write_parquet(forecast_files(line_parsers.parse_geo_lines(_text(spark, inputs))), output)
 
 
-def run_stream(spark: SparkSession, job: str, feed: str, output: str, checkpoint: str,
+def run_stream(spark: SparkSession, job: str, feeds: list[str], output: str, checkpoint: str,
                model_path: str | None = None, grid: str | None = None, fmt: str = "parquet",
                interval: str = "5 minutes", timeout_s: float | None = None) -> None:
-    """Start one of the stream jobs on the landing folder ``feed``."""
-    stream = read_post_stream(spark, feed, fmt)
+    """Start one of the stream jobs on the union of the landing folders ``feeds``."""
+    stream = post_ops.union_feeds(*(read_post_stream(spark, feed, fmt) for feed in feeds))
     trigger = {"interval": interval}
     if job == "collect-emoticon-posts":
         query = collectors.collect_emoticon_posts(stream, output, checkpoint, **trigger)

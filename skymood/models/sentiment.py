@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymood.functions.text import tokens_sql
+from skymood.sources.sinks import path_exists
 
 NUM_FEATURES = 1 << 18
 WORK_COLUMNS = ("_tokens", "_terms", "features", "rawPrediction")
@@ -79,12 +80,8 @@ def load_model(path: str) -> PipelineModel:
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
-    """True when a complete saved pipeline is at ``path``."""
-    try:
-        spark.read.text(f"{path}/metadata").limit(1).collect()
-        return True
-    except Exception:
-        return False
+    """Whether a pipeline was saved at ``path``; a failed look-up is an error, not a no."""
+    return path_exists(spark, f"{path}/metadata/_SUCCESS")
 
 
 def predicted_label(polarity: str = "polarity") -> F.Column:

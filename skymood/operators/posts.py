@@ -137,7 +137,13 @@ def merge_landed(partials: DataFrame, keep_batch: bool = False) -> DataFrame:
                           *(["batch_id"] if keep_batch else []))
 
 
-def upsert_by_key(current: DataFrame, incoming: DataFrame, key: str = "post_id") -> DataFrame:
-    """Rows of ``incoming`` replace rows of ``current`` with the same key."""
-    kept = current.join(incoming.select(key), on=key, how="left_anti")
-    return kept.unionByName(incoming)
+def count_deliveries(feed: DataFrame) -> DataFrame:
+    """Valid rows of the feed per delivery (post, feed and time), repeats counted in ``copies``."""
+    return (feed.where(reject_reason().isNull()).groupBy("post_id", "feed", "received_at")
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
+def merge_deliveries(known: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Deliveries of both tables; one that is in both was landed again and counts once."""
+    return (known.unionByName(incoming).groupBy("post_id", "feed", "received_at")
+            .agg(F.max("copies").alias("copies")))

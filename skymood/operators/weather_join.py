@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymood.functions.geo import grid_index
-from skymood.functions.time import CYCLE_MS, cycle_index, epoch_ms
+from skymood.functions.forecast import DEFAULT_FILTER_URL, grid_url
+from skymood.functions.geo import EUROPE, Box, grid_index
+from skymood.functions.time import CYCLE_MS, cycle_index, epoch_ms, forecast_cycle
 from skymood.sources.weather import DEFAULT_METRICS, pivot_weather_grid
 
 KEYS = ["_cycle_idx", "_iy", "_ix"]
@@ -66,3 +67,9 @@ def join_weather(df: DataFrame, grid: DataFrame, lat_col: str = "lat", lon_col:
                      grid_index(lat_col, origin[0], step).alias("_iy"),
                      grid_index(lon_col, origin[1], step).alias("_ix"))
     return left.join(right, on=KEYS, how="left").drop(*KEYS)
+
+
+def forecast_files(posts: DataFrame, box: Box = EUROPE, prefix: str = DEFAULT_FILTER_URL) -> DataFrame:
+    """Distinct forecast cycles of the posts, each with its file's address and number of posts."""
+    cycles = posts.groupBy(forecast_cycle("created_ms").alias("cycle")).agg(F.count(F.lit(1)).alias("n_posts"))
+    return cycles.select("cycle", grid_url(F.unix_millis("cycle"), box, prefix).alias("url"), "n_posts")

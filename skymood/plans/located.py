@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymood.functions.forecast import DEFAULT_FILTER_URL, grid_url
+from skymood.functions.forecast import DEFAULT_FILTER_URL
 from skymood.functions.geo import EUROPE, Box
 from skymood.functions.time import cycle_key, cycle_number, forecast_cycle
 from skymood.models.sentiment import score
 from skymood.operators.maps import mean_map, with_map_cell
-from skymood.operators.weather_join import join_weather
+from skymood.operators.weather_join import forecast_files, join_weather
 from skymood.plans.sentiment import emoticon_model
 from skymood.sources import lines as line_parsers
 from skymood.sources.tables import read_table
@@ -38,11 +38,7 @@ def count_geo_lines(spark: SparkSession, folder: str) -> DataFrame:
 def weather_file_manifest(spark: SparkSession, folder: str, box: Box = EUROPE,
                           prefix: str = DEFAULT_FILTER_URL) -> DataFrame:
     """Distinct cycles the parsed posts need, with their file address."""
-    posts = parse_geo_lines(spark, folder)
-    per_cycle = posts.groupBy(forecast_cycle("created_ms").alias("cycle")).agg(
-        F.count(F.lit(1)).alias("n_posts"))
-    ms = F.unix_millis("cycle")
-    return per_cycle.select("cycle", grid_url(ms, box, prefix).alias("url"), "n_posts")
+    return forecast_files(parse_geo_lines(spark, folder), box, prefix)
 
 
 def with_weather(spark: SparkSession, folder: str, posts: DataFrame) -> DataFrame:

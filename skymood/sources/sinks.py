@@ -19,13 +19,30 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads. Other errors are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def complete_parts(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the subfolders ``<prefix><number>`` that were written to the end, ascending."""
+    if not path_exists(spark, path):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    names = [status.getPath().getName() for status in found]
+    return sorted(int(name[len(prefix):]) for name in names
+                  if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace earlier output with headerless comma-separated rows.
 
     ``single_file`` funnels the export through one task; use it only for
     exports known to be small.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").option("header", "false").csv(path)
 
 

@@ -24,6 +24,7 @@ from skymood.models.sentiment import score
 from skymood.operators.maps import with_map_cell
 from skymood.operators.posts import LANDED_COLUMNS, land_partial, locate, merge_landed, rejected_posts
 from skymood.operators.weather_join import join_weather
+from skymood.sources.sinks import complete_parts, path_exists
 from skymood.sources.weather import pivot_weather_grid
 from skymood.streaming.source import start
 
@@ -37,10 +38,9 @@ def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
+    schema = f"{schema}, {BATCH_COLUMN} bigint"
+    # Only a folder that isn't there yet is an empty table; a failed read must stop the batch.
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 BASE_FOLDER = "_base"
@@ -48,10 +48,7 @@ COMPACT_EVERY = 100
 
 
 def _latest_base(spark: SparkSession, path: str) -> int | None:
-    try:
-        return spark.read.parquet(f"{path}/{BASE_FOLDER}").agg(F.max("upto")).first()[0]
-    except Exception:
-        return None
+    return max(complete_parts(spark, f"{path}/{BASE_FOLDER}", "upto="), default=None)
 
 
 def _read_state(spark: SparkSession, path: str, schema: str, upto: int | None = None) -> DataFrame:
@@ -122,14 +119,10 @@ def stream_dedup_posts(feed: DataFrame, path: str, checkpoint: str, delay_ms: in
             lo, hi = firsts.agg(F.min(ms), F.max(ms)).first()
             if lo is None:
                 return
-            kept = firsts
-            try:
-                seen = (spark.read.parquet(path)
-                        .where((F.col(BATCH_COLUMN) < batch_id) & (F.col("hi") >= lo - delay_ms))
-                        .where(ms >= F.lit(lo - delay_ms)).select("post_id"))
-                kept = firsts.join(seen, "post_id", "left_anti")
-            except Exception:
-                kept = firsts
+            seen = (_read_partials(spark, path, f"{DEDUP_SCHEMA}, hi bigint")
+                    .where((F.col(BATCH_COLUMN) < batch_id) & (F.col("hi") >= lo - delay_ms))
+                    .where(ms >= F.lit(lo - delay_ms)).select("post_id"))
+            kept = firsts.join(seen, "post_id", "left_anti")
             kept.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}/hi={hi}")
         finally:
             firsts.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -30,24 +32,74 @@ def test_csv_export_round_trip(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
-def test_land_job_upserts_and_reruns_unchanged(spark):
-    folder = fresh_work_path(spark, "feed")
+def _land(spark, out, rows):
+    source = fresh_work_path(spark, "feed")
+    _feed(spark, rows).write.parquet(source)
+    jobs.land_post_feed(spark, source, out)
+    return sorted(map(tuple, jobs.read_landed(spark, out).collect()))
+
+
+# Made-up deliveries for the tests: post, feed, second of arrival, text.
+EARLY = [(1, 1, 5, "a"), (1, 2, 1, "a"), (2, 1, 3, None), (3, 3, 2, "c")]
+LATE = [(3, 1, 8, "c2"), (4, 1, 9, "d"), (5, 1, 9, None)]
+
+
+def test_landing_again_or_in_any_order_changes_nothing(spark):
+    whole = _land(spark, fresh_work_path(spark, "landed"), EARLY + LATE)
+    assert whole == sorted(map(tuple, land_posts(_feed(spark, EARLY + LATE)).collect()))
+    for halves in ((EARLY, LATE), (LATE, EARLY)):
+        out = fresh_work_path(spark, "landed")
+        _land(spark, out, halves[0])
+        assert _land(spark, out, halves[1]) == whole
+        assert _land(spark, out, EARLY[1:]) == whole
+        assert jobs.read_landed(spark, out, "quarantine").count() == 2
+
+
+def test_failed_landing_loses_nothing(spark, monkeypatch):
     out = fresh_work_path(spark, "landed")
-    # Made-up deliveries for the test.
-    first = _feed(spark, [(1, 1, 5, "a"), (1, 2, 1, "a"), (2, 1, 3, None), (3, 3, 2, "c")])
-    first.write.parquet(folder)
-    jobs.land_post_feed(spark, folder, out)
-    once = sorted(map(tuple, spark.read.parquet(f"{out}/posts").collect()))
-    jobs.land_post_feed(spark, folder, out)
-    twice = sorted(map(tuple, spark.read.parquet(f"{out}/posts").collect()))
-    assert once == twice == sorted(map(tuple, land_posts(first).collect()))
-    assert spark.read.parquet(f"{out}/quarantine").select("reason").collect()[0].reason == "null_raw_text"
-    # A later feed with a new post and a newer view of post 3 replaces only those keys.
-    later = fresh_work_path(spark, "feed")
-    _feed(spark, [(3, 1, 0, "c2"), (4, 1, 9, "d")]).write.parquet(later)
-    jobs.land_post_feed(spark, later, out)
-    table = {r.post_id: r for r in spark.read.parquet(f"{out}/posts").collect()}
-    assert set(table) == {1, 3, 4} and table[1].deliveries == 2 and table[3].raw_text == "c2"
+    before = _land(spark, out, EARLY)
+    write, calls = jobs.write_parquet, []
+
+    def fail_last(frame, path):
+        calls.append(path)
+        if len(calls) == 3:
+            raise OSError("disk full")
+        write(frame, path)
+
+    monkeypatch.setattr(jobs, "write_parquet", fail_last)
+    with pytest.raises(OSError):
+        _land(spark, out, LATE)
+    monkeypatch.undo()
+    assert sorted(map(tuple, jobs.read_landed(spark, out).collect())) == before
+    assert len(_land(spark, out, LATE)) == 3
+
+
+def test_map_job_folds_lines_by_file_name(spark):
+    export = fresh_work_path(spark, "export")
+    # Made-up points of one cell; the second file is longer, and Spark reads it first.
+    values = [[1.0], [0.0] * 3]
+    for i, polarity in enumerate(values):
+        rows = [(50.0, 10.0, 2026100500, p) for p in polarity]
+        part = fresh_work_path(spark, "part")
+        spark.createDataFrame(rows, "lat double, lon double, cycle bigint, polarity double").coalesce(1).write.csv(part)
+        data = spark.read.text(part)
+        data.coalesce(1).write.text(f"{export}/file={i}")
+    out = fresh_work_path(spark, "map")
+    jobs.happiness_map(spark, f"{export}/*", out)
+    level = spark.read.parquet(out).first()["level"]
+    expected = 0.0
+    for p in values[0] + values[1]:
+        expected = (expected + p) / 2
+    assert level == pytest.approx(expected)
+
+
+def test_manifest_job(spark):
+    lines = fresh_work_path(spark, "lines")
+    spark.createDataFrame([("50.0,10.0,1791158400000,made up",), ("junk",)], "value string").write.text(lines)
+    out = fresh_work_path(spark, "manifest")
+    jobs.weather_file_manifest(spark, [lines], out)
+    row = spark.read.parquet(out).first()
+    assert row["n_posts"] == 1 and "file=gfs.t" in row["url"]
 
 
 def test_labelled_corpus_job(spark):
