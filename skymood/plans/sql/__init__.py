@@ -10,12 +10,11 @@ the lexicon, so the lexicon is stated once.
 from __future__ import annotations
 
 import re
-import zipfile
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pyspark
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import SparkSession
 
 from skymood.functions.lexicon import ALL_TERMS, NEGATIVE_TERMS, POSITIVE_TERMS
 from skymood.models.network import unpack
@@ -39,24 +38,19 @@ PLACEHOLDERS = {
 }
 
 
-@lru_cache(maxsize=1)
-def spark_english_stop_words() -> tuple[str, ...]:
-    """Spark's English stop-word list, read from its ML library jar."""
-    jars = Path(pyspark.__file__).parent / "jars"
-    for jar in sorted(jars.glob("spark-mllib_*.jar")):
-        with zipfile.ZipFile(jar) as z:
-            text = z.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8")
-            return tuple(w for w in text.splitlines() if w)
-    raise FileNotFoundError("Spark ML jar not found")
+def fill_placeholders(sql: str) -> str | None:
+    """Replace the emoticon and stop-word placeholders of a statement.
 
-
-def fill_placeholders(sql: str) -> str:
-    """Replace the emoticon and stop-word placeholders of a statement."""
+    Spark's own stop words need a running session; without one a statement
+    that uses them can't be stated, and the result is None.
+    """
     for key, value in PLACEHOLDERS.items():
         sql = sql.replace(key, value)
     if ":stop_words" in sql:
-        words = ", ".join("'" + w.replace("'", "''") + "'" for w in spark_english_stop_words())
-        sql = sql.replace(":stop_words", words)
+        if SparkSession.getActiveSession() is None:
+            return None
+        words = StopWordsRemover.loadDefaultStopWords("english")
+        sql = sql.replace(":stop_words", ", ".join("'" + w.replace("'", "''") + "'" for w in words))
     return sql
 
 
@@ -77,9 +71,14 @@ def fixed_network_sql() -> str:
             f"FROM a{len(params)}\n")
 
 
+def statement_names() -> list[str]:
+    """Queries that have a statement."""
+    return sorted([*(p.stem for p in _HERE.glob("*.sql")), "predict_weather_sentiment"])
+
+
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every statement in this folder and the
-    generated statement of the fixed network."""
+    """Query name -> SQL text, for every statement that can be stated now and
+    the generated statement of the fixed network."""
     statements = {p.stem: fill_placeholders(p.read_text()) for p in sorted(_HERE.glob("*.sql"))}
     statements["predict_weather_sentiment"] = fixed_network_sql()
-    return statements
+    return {name: sql for name, sql in statements.items() if sql}
