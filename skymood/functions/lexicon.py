@@ -7,28 +7,13 @@ substring, so ``:d`` does not match ``:D``.
 
 from __future__ import annotations
 
-# Positive terms: 36 emoji given by code point in ascending order, then the
-# four text emoticons.
-POSITIVE_CODE_POINTS = (
-    0x263A, 0x2665, 0x2764, 0x1F389, 0x1F44C, 0x1F44D, 0x1F48B, 0x1F493,
-    0x1F495, 0x1F496, 0x1F497, 0x1F499, 0x1F49A, 0x1F49B, 0x1F49C, 0x1F49D,
-    0x1F49E, 0x1F49F, 0x1F600, 0x1F601, 0x1F602, 0x1F603, 0x1F607, 0x1F60A,
-    0x1F60B, 0x1F60D, 0x1F60E, 0x1F617, 0x1F618, 0x1F619, 0x1F61A, 0x1F638,
-    0x1F639, 0x1F63A, 0x1F63B, 0x1F63D,
-)
-POSITIVE_TEXT = (":)", ":-)", "=)", ":D")
-
-# Negative terms: 34 emoji given by code point in ascending order, then the
-# two text emoticons.
-NEGATIVE_CODE_POINTS = (
-    0x1F44E, 0x1F494, 0x1F4A9, 0x1F608, 0x1F612, 0x1F613, 0x1F614, 0x1F615,
-    0x1F616, 0x1F61D, 0x1F61E, 0x1F61F, 0x1F620, 0x1F621, 0x1F622, 0x1F623,
-    0x1F625, 0x1F626, 0x1F627, 0x1F628, 0x1F629, 0x1F62A, 0x1F62B, 0x1F62D,
-    0x1F62E, 0x1F630, 0x1F631, 0x1F632, 0x1F633, 0x1F635, 0x1F63E, 0x1F63F,
-    0x1F640, 0x1F648,
-)
-NEGATIVE_TEXT = (":(", ":-(")
-
-POSITIVE_TERMS: tuple[str, ...] = tuple(chr(c) for c in POSITIVE_CODE_POINTS) + POSITIVE_TEXT
-NEGATIVE_TERMS: tuple[str, ...] = tuple(chr(c) for c in NEGATIVE_CODE_POINTS) + NEGATIVE_TEXT
+# The tracked emoji and text emoticons.
+POSITIVE_TERMS: tuple[str, ...] = tuple("""
+    😍 😊 😃 😂 😘 😁 😚 💕 👌 👍 😸 😹 😺 😻 😽 💓 💖 💗 💙 💚
+    💛 💜 💝 💞 💟 🎉 😎 😀 😇 😗 😙 😋 💋 ♥ ❤ ☺ :) :-) =) :D
+""".split())
+NEGATIVE_TERMS: tuple[str, ...] = tuple("""
+    😒 😭 😩 😔 😳 🙈 😓 😖 😝 😞 😠 😡 😢 😣 😥 😨 😪 😫 😰 😱
+    😲 😵 😾 😿 🙀 👎 💔 😈 💩 😕 😟 😧 😦 😮 :( :-(
+""".split())
 ALL_TERMS: tuple[str, ...] = POSITIVE_TERMS + NEGATIVE_TERMS

@@ -19,9 +19,9 @@ LINE_BREAK_OR_COMMA_RUN = "[\\r\\n,]+"
 RETWEET_PREFIX = "^RT"
 CONTROL_OR_SPACE_EDGES = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
 LINK = "https?://[^ \\t\\n\\x0B\\f\\r]*"
-# An '@' at the start or after a character that is not a letter or digit of
-# any script nor '_', plus the ASCII word characters after it.
-MENTION = "(?<![\\p{L}\\p{Nd}_])@[A-Za-z0-9_]*"
+# An '@' that doesn't follow a letter or digit of any script or '_', and the
+# ASCII word characters after it.
+MENTION = "\\B@\\w*"
 STRETCHED_LETTER = "([a-z])\\1+"
 NOT_WORD_OR_SPACE = "[^a-z0-9 \\t\\n\\x0B\\f\\r]"
 SPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"

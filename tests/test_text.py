@@ -84,3 +84,10 @@ def test_term_search_matches_substrings(spark):
     for r in got:
         assert r.p == any(term in r.t for term in POSITIVE_TERMS)
         assert r.n == any(term in r.t for term in NEGATIVE_TERMS)
+
+
+def test_mentions_after_any_letter_stay(spark):
+    # Made-up texts; the first letter needs two UTF-16 units.
+    texts = ["\U0001d41b@bob", "é@bob", "b@bob", "_@x", "@@x", "hi @bob"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(tx.reduce_features("t").alias("r")).collect()
+    assert [r.r for r in rows] == ["\U0001d41b@bob", "é@bob", "b@bob", "_@x", "USERNAMEUSERNAME", "hi USERNAME"]
