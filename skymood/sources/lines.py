@@ -74,8 +74,7 @@ SEPARATOR = '","'
 def _csv_fields(line: Column) -> Column:
     raw = F.split(line, SEPARATOR, -1)
     # Discard empty trailing pieces of the split, then drop every quote.
-    last = F.aggregate(F.sequence(F.lit(1), F.size(raw)), F.lit(0),
-                       lambda acc, i: F.when(F.element_at(raw, i) != "", i).otherwise(acc))
+    last = F.array_max(F.transform(raw, lambda piece, i: F.when(piece != "", i + 1).otherwise(0)))
     pieces = F.transform(F.slice(raw, 1, last), lambda p: F.replace(p, F.lit('"'), F.lit("")))
     return F.struct(
         F.coalesce(line.contains(SEPARATOR), F.lit(False)).alias("has_sep"),
