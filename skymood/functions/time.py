@@ -22,19 +22,19 @@ def _col(c: Column | str) -> Column:
 
 def cycle_index(ms: Column | str) -> Column:
     """Number of whole 6-hour cycles since the epoch (floored), as bigint."""
-    m = _col(ms)
+    m = F.when(in_range(ms), _col(ms))
     return ((m - F.pmod(m, F.lit(CYCLE_MS))) / F.lit(CYCLE_MS)).cast("bigint")
 
 
 def cycle_start_ms(ms: Column | str) -> Column:
     """Epoch milliseconds of the start of the cycle containing the time."""
-    m = _col(ms)
+    m = F.when(in_range(ms), _col(ms))
     return m - F.pmod(m, F.lit(CYCLE_MS))
 
 
 def in_range(ms: Column | str) -> Column:
     """True for epoch milliseconds that a Spark timestamp can hold."""
-    return F.abs(_col(ms)) <= F.lit(MAX_ABS_MS)
+    return _col(ms).between(-MAX_ABS_MS, MAX_ABS_MS)
 
 
 def forecast_cycle(ms: Column | str) -> Column:

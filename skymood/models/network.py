@@ -101,11 +101,14 @@ def gradient_pass(data: DataFrame, weights: np.ndarray, layers: list[int],
             n, loss, grad = n + len(pdf), loss + part_loss, grad + part_grad
         yield pd.DataFrame({"n": [n], "loss": [loss], "grad": [grad.tolist()]})
 
-    rows = data.select(*x_cols, *y_cols).mapInPandas(fold, GRADIENT_SCHEMA).collect()
-    n = sum(r["n"] for r in rows)
-    loss = sum(r["loss"] for r in rows)
-    grad = np.sum([np.asarray(r["grad"]) for r in rows], axis=0) if rows else np.zeros(len(w))
-    return n, loss, grad
+    # Spark sums the partitions' values: the driver gets a row for each weight.
+    parts = data.select(*x_cols, *y_cols).mapInPandas(fold, GRADIENT_SCHEMA)
+    values = F.concat(F.array(F.col("n").cast("double"), "loss"), "grad")
+    rows = parts.select(F.posexplode(values).alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value")).collect()
+    sums = np.zeros(len(w) + 2)
+    for row in rows:
+        sums[row["at"]] = row["value"]
+    return int(sums[0]), float(sums[1]), sums[2:]
 
 
 def lbfgs(fun, w0: np.ndarray, max_iter: int, tol: float, memory: int = 10,

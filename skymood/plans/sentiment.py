@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skymood.functions.text import strip_retweet
-from skymood.models.sentiment import fit_sentiment, save_model, score
+from skymood.models.sentiment import fit_sentiment, score
 from skymood.operators.corpus import (
     approx_distinct_texts as _approx_distinct,
     assign_split,
@@ -23,7 +23,8 @@ from skymood.operators.corpus import (
     token_counts_by_label as _token_counts,
 )
 from skymood.operators.metrics import binary_metrics
-from skymood.plans.store import load_or_train, model_path
+from skymood.operators.posts import earliest_delivery
+from skymood.plans.store import load_or_train, save_trained
 from skymood.sources.lines import corpus_line_rejects as _corpus_rejects
 from skymood.sources.lines import parse_labelled_csv as _parse_csv
 from skymood.sources.tables import read_table
@@ -173,7 +174,7 @@ def train_emoticon_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the emoticon-labelled model on a seeded 90/10 split, save it for the scoring jobs and
     report its holdout metrics."""
     model, metrics = train_emoticon_model(spark, folder)
-    save_model(model, model_path(spark, EMOTICON_MODEL, folder))
+    save_trained(spark, EMOTICON_MODEL, folder, model)
     return metrics
 
 
@@ -181,7 +182,7 @@ def train_labelled_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the labelled model on the training file, save it and report its metrics on the test
     file."""
     model, metrics = train_labelled_model(spark, folder)
-    save_model(model, model_path(spark, LABELLED_MODEL, folder))
+    save_trained(spark, LABELLED_MODEL, folder, model)
     return metrics
 
 
@@ -201,11 +202,12 @@ def score_feed_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_sentiment_by_lang(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean polarity and deliveries per UTC hour of creation and language tag,
+    """Mean polarity and distinct posts per UTC hour of creation and language tag,
     from the emoticon model's scores of the whole feed: the daily mood cycle
     per language."""
-    feed = read_table(spark, folder, "post_feed").where(F.col("created_ms").isNotNull())
-    scored = score(feed.select("created_ms", "lang", "raw_text"), emoticon_model(spark, folder))
+    feed = read_table(spark, folder, "post_feed").where(F.col("created_ms").isNotNull() & F.col("post_id").isNotNull())
+    posts = earliest_delivery(feed, ["created_ms", "lang", "raw_text"])  # replays and other feeds don't count again
+    scored = score(posts.select("created_ms", "lang", "raw_text"), emoticon_model(spark, folder))
     hour = F.timestamp_millis(F.col("created_ms") - F.pmod("created_ms", F.lit(3600000)))
     return scored.groupBy(hour.alias("hour"), "lang").agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("polarity").alias("mean_polarity"),

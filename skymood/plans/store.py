@@ -15,8 +15,8 @@ from skymood.models.sentiment import model_exists
 from skymood.session import folder_key, work_path
 
 MODEL_VERSION = "v1"
-# Loaded models by (application id, path): a saved model never changes under
-# its path, so each application reads it once.
+# Loaded models by (application id, path), so that each application reads a
+# model once; training again replaces it here too.
 _LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
@@ -34,7 +34,12 @@ def load_or_train(spark: SparkSession, name: str, folder: str, train) -> Pipelin
         if model_exists(spark, path):
             _LOADED[key] = PipelineModel.load(path)
         else:
-            model = train(spark, folder)
-            model.write().overwrite().save(path)
-            _LOADED[key] = model
+            save_trained(spark, name, folder, train(spark, folder))
     return _LOADED[key]
+
+
+def save_trained(spark: SparkSession, name: str, folder: str, model: PipelineModel) -> None:
+    """Save a newly trained model; jobs of this application score with it from now on."""
+    path = model_path(spark, name, folder)
+    model.write().overwrite().save(path)
+    _LOADED[spark.sparkContext.applicationId, path] = model

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from skymood.functions.geo import Box
 from skymood.functions.numbers import parse_decimal
 from skymood.models.network import WeatherNetwork, WeatherNetworkModel, predict
-from skymood.models.sentiment import save_model
 from skymood.operators.metrics import pearson, rmse
-from skymood.plans.store import load_or_train, model_path
+from skymood.operators.corpus import assign_split
+from skymood.plans.store import load_or_train, save_trained
 from skymood.sources.lines import parse_observations as _parse_observations
 from skymood.sources.tables import read_table
 from skymood.sources.weather import DEFAULT_METRICS
@@ -149,12 +149,11 @@ _FIELDS = ["polarity", *FEATURES]
 def split_observations(spark: SparkSession, folder: str, seed: int = SPLIT_SEED):
     """Seeded 90/10 split of the valid rows.
 
-    Observation rows have no key and equal rows may repeat, so rows are split
-    like ``randomSplit``: a seeded per-row draw that is reproducible for the
-    same input files.
+    Observations have no key, so a seeded hash of all values decides: equal
+    rows fall on one side, however the table is partitioned.
     """
-    train, test = observations(spark, folder).randomSplit([0.9, 0.1], seed)
-    return train, test
+    parts = assign_split(observations(spark, folder), _FIELDS, (0.9, 0.1), seed)
+    return tuple(parts.where(F.col("part") == part).drop("part") for part in ("train", "test"))
 
 
 def train_weather_model(spark: SparkSession, folder: str, max_iter: int = 1000,
@@ -162,7 +161,7 @@ def train_weather_model(spark: SparkSession, folder: str, max_iter: int = 1000,
     """Fit scaler and network on 90% of the valid rows, report the holdout
     RMSE next to that of predicting the training mean, and save the model."""
     model, train, test = _fit_weather(spark, folder, max_iter, tol, seed)
-    save_model(model, model_path(spark, WEATHER_MODEL, folder))
+    save_trained(spark, WEATHER_MODEL, folder, model)
     return _weather_metrics(model, train, test)
 
 
