@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 1_024  # vectors
+QUERY_BLOCK = 8_192  # vectors; blocks of one size on both sides move the fewest
 CANDIDATE_BLOCK = 8_192
 DIMENSIONS = 16  # summed before candidates are compacted
 
