@@ -204,7 +204,7 @@ def run_stream(spark: SparkSession, job: str, feeds: list[str], output: str, che
         query = stream_jobs.stream_score_sentiment(stream, PipelineModel.load(model_path), output,
                                                    checkpoint, **trigger)
     elif job == "stream-join-weather":
-        query = stream_jobs.stream_join_weather(stream, spark.read.parquet(grid), output, checkpoint, **trigger)
+        query = stream_jobs.stream_join_weather(stream, lambda: spark.read.parquet(grid), output, checkpoint, **trigger)
     elif job == "stream-posts-per-cycle":
         query = stream_jobs.stream_posts_per_cycle(stream, output, checkpoint, **trigger)
     elif job == "stream-land-post-feed":

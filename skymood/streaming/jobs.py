@@ -3,9 +3,10 @@
 Sinks are chosen so that a restart from the checkpoint, or a replayed
 micro-batch, changes nothing:
 
-* stateless jobs (scoring, the weather join) append through the file sink,
-  whose metadata log commits each batch exactly once;
-* stateful tables (landed posts, the live map, cycle counts) are written by
+* scoring appends through the file sink, whose metadata log commits each batch
+  exactly once;
+* the weather join, which reads its grid anew for every batch, and stateful
+  tables (landed posts, the live map, cycle counts) are written by
   ``foreachBatch`` as one partial per batch id, overwritten on replay, and
   merged when read. Writes cost only the batch, never the whole table; the
   state lives in shared storage rather than executor memory.
@@ -13,6 +14,8 @@ micro-batch, changes nothing:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,6 @@ from skymood.operators.maps import with_map_cell
 from skymood.operators.posts import LANDED_COLUMNS, land_partial, locate, merge_landed, rejected_posts
 from skymood.operators.weather_join import join_weather
 from skymood.sources.sinks import complete_parts, path_exists
-from skymood.sources.weather import pivot_weather_grid
 from skymood.streaming.source import start
 
 DELIVERY = ["post_id", "feed", "received_at"]
@@ -146,15 +148,30 @@ def stream_score_sentiment(feed: DataFrame, model: PipelineModel, path: str, che
     return start(writer, checkpoint, path=path, **trigger)
 
 
-def stream_join_weather(feed: DataFrame, grid: DataFrame, path: str, checkpoint: str,
+WEATHER_SCHEMA = ("post_id bigint, feed int, received_at timestamp, cycle timestamp, temperature double, "
+                  "pressure double, humidity double")
+
+
+def stream_join_weather(feed: DataFrame, read_grid: Callable[[], DataFrame], path: str, checkpoint: str,
                         **trigger) -> StreamingQuery:
-    """Stream-static join of each delivery to the pivoted grid (no state)."""
+    """Attach the weather grid to each delivery as it arrives.
+
+    ``read_grid`` is called for every micro-batch, so forecast cycles that are
+    added to the grid while the job runs reach the posts that follow.
+    """
     located = locate(feed).select(*DELIVERY, "created_ms", "lat", "lon")
-    joined = join_weather(located, pivot_weather_grid(grid), pivoted=True)
-    writer = (joined.select(*DELIVERY, forecast_cycle("created_ms").alias("cycle"),
-                            "temperature", "pressure", "humidity")
-              .writeStream.format("parquet").outputMode("append"))
-    return start(writer, checkpoint, path=path, **trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        joined = join_weather(batch, read_grid())
+        _write_partial(joined.select(*DELIVERY, forecast_cycle("created_ms").alias("cycle"),
+                                     "temperature", "pressure", "humidity"), path, batch_id)
+
+    return start(located.writeStream.foreachBatch(write), checkpoint, **trigger)
+
+
+def read_post_weather(spark: SparkSession, path: str) -> DataFrame:
+    """The deliveries with weather written by ``stream_join_weather``."""
+    return _read_partials(spark, path, WEATHER_SCHEMA).drop(BATCH_COLUMN)
 
 
 # --- windowed counts ---------------------------------------------------------
@@ -163,37 +180,40 @@ def stream_posts_per_cycle(feed: DataFrame, path: str, checkpoint: str, lateness
                            compact_every: int = COMPACT_EVERY, **trigger) -> StreamingQuery:
     """Deliveries per 6-hour creation window, late rows tolerated up to ``lateness``.
 
-    Window state is dropped once the watermark passes it. Each batch's
-    updated counts are written as a partial; the newest partial of a window
-    holds its count.
+    Window state is dropped once the watermark passes it. The watermark follows
+    the creation time, but never beyond the time of receipt: a post dated in the
+    future counts in its own cycle and makes no other post late. Each batch's
+    updated counts are written as a partial; the newest partial of a window and
+    cycle holds its count.
     """
+    created = F.timestamp_millis("created_ms")
     events = (feed.where(F.col("created_ms").isNotNull() & in_range("created_ms"))
-              .select(F.timestamp_millis("created_ms").alias("created_at"))
-              .withWatermark("created_at", lateness))
-    counts = events.groupBy(F.window("created_at", "6 hours")).agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(forecast_cycle("created_ms").alias("cycle"), F.least(created, "received_at").alias("seen_at"))
+              .withWatermark("seen_at", lateness))
+    counts = events.groupBy(F.window("seen_at", "6 hours"), "cycle").agg(F.count(F.lit(1)).alias("n_rows"))
 
     spark = feed.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_partial(batch.select(F.col("window.start").alias("cycle"), "n_rows"), path, batch_id)
+        _write_partial(batch.select(F.col("window.start").alias("seen_from"), "cycle", "n_rows"), path, batch_id)
         _maybe_compact(spark, path, CYCLE_PARTIAL_SCHEMA, batch_id, _latest_counts, compact_every)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return start(writer, checkpoint, **trigger)
 
 
-CYCLE_PARTIAL_SCHEMA = "cycle timestamp, n_rows bigint"
+CYCLE_PARTIAL_SCHEMA = "seen_from timestamp, cycle timestamp, n_rows bigint"
 
 
 def _latest_counts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("cycle").agg(F.max_by("n_rows", BATCH_COLUMN).alias("n_rows"),
-                                      F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return parts.groupBy("seen_from", "cycle").agg(F.max_by("n_rows", BATCH_COLUMN).alias("n_rows"),
+                                                   F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
 
 
 def read_posts_per_cycle(spark: SparkSession, path: str) -> DataFrame:
-    """The latest count of every window written by ``stream_posts_per_cycle``."""
+    """The latest count of every cycle written by ``stream_posts_per_cycle``."""
     latest = _latest_counts(_read_state(spark, path, CYCLE_PARTIAL_SCHEMA))
-    return latest.select("cycle", F.col("n_rows").cast("bigint").alias("n_rows"))
+    return latest.groupBy("cycle").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
 
 
 # --- landed posts ------------------------------------------------------------
