@@ -6,10 +6,10 @@
   Python worker, on tables and streams.
 * **Training** minimises the mean squared error with L-BFGS. Each loss and
   gradient evaluation is one pass over the cached training table: a
-  ``mapInPandas`` task folds its partition through NumPy in Arrow batches and
-  returns one ``(n, loss, gradient)`` row, so only one small row per partition
-  reaches the driver, which keeps the weights (271 numbers for 3-10-10-10-1)
-  and takes the optimisation step.
+  ``mapInPandas`` task folds its rows through NumPy in Arrow batches and
+  returns one ``(n, loss, gradient)`` row. The number of tasks is bounded, so a
+  bounded number of small rows reaches the driver, which keeps the weights (271
+  numbers for 3-10-10-10-1) and takes the optimisation step.
 
 Weights are one flat vector: for each layer in turn, the ``out x in`` matrix in
 row-major order followed by the ``out`` biases.
@@ -75,6 +75,7 @@ def loss_and_gradient(x: np.ndarray, y: np.ndarray, weights: np.ndarray,
     return loss, pack(list(reversed(grads)))
 
 
+GRADIENT_TASKS = 4096  # of a pass, at most: each returns one gradient to the driver, 9 MB in all
 GRADIENT_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("loss", T.DoubleType()),
@@ -101,7 +102,8 @@ def gradient_pass(data: DataFrame, weights: np.ndarray, layers: list[int],
             n, loss, grad = n + len(pdf), loss + part_loss, grad + part_grad
         yield pd.DataFrame({"n": [n], "loss": [loss], "grad": [grad.tolist()]})
 
-    rows = data.select(*x_cols, *y_cols).mapInPandas(fold, GRADIENT_SCHEMA).collect()
+    # Tasks beyond the bound take several partitions each, without a shuffle.
+    rows = data.select(*x_cols, *y_cols).coalesce(GRADIENT_TASKS).mapInPandas(fold, GRADIENT_SCHEMA).collect()
     n = sum(r["n"] for r in rows)
     loss = sum(r["loss"] for r in rows)
     grad = np.sum([np.asarray(r["grad"]) for r in rows], axis=0) if rows else np.zeros(len(w))

@@ -113,6 +113,17 @@ def test_native_forward_pass_matches_numpy(spark):
     assert got == pytest.approx(acts[:, 0].tolist(), abs=1e-12)
 
 
+def test_gradient_pass_needs_few_tasks(spark, monkeypatch):
+    """Many partitions return a bounded number of gradients, which add up to that of all rows."""
+    monkeypatch.setattr(nn, "GRADIENT_TASKS", 2)
+    rng, layers = np.random.default_rng(3), [2, 3, 1]
+    rows, weights = rng.uniform(size=(40, 3)), nn.initial_weights(layers, 5)
+    data = spark.createDataFrame(rows.tolist(), "a double, b double, y double").repartition(7)
+    n, loss, gradient = nn.gradient_pass(data, weights, layers, ["a", "b"], ["y"])
+    want_loss, want = nn.loss_and_gradient(rows[:, :2], rows[:, 2:], weights, layers)
+    assert n == 40 and loss == pytest.approx(want_loss) and np.allclose(gradient, want)
+
+
 def test_network_learns_and_reloads(spark):
     rng = np.random.default_rng(0)
     x = rng.uniform(size=(400, 3))
