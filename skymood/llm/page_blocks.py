@@ -7,12 +7,18 @@ import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-# Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("head title script style noscript template svg math select textarea button iframe object".split())
-# Elements without content, and elements that stand inside a line of text.
+# Elements whose text is never shown as text of the page; annotations repeat a formula in another notation.
+HIDDEN = frozenset("""head title script style noscript template svg select textarea button iframe object
+    annotation annotation-xml""".split())
+# What a head can hold. Anything else starts the body, as the head's end tag may be left out.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+# Elements without content, and elements that stand inside a line of text, with those of formulas.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
-    span strike strong sub sup time tt u var""".split())
+    span strike strong sub sup time tt u var
+    math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover
+    mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover
+    none""".split())
 _ENDS_PARAGRAPH = "p"
 # Words in class names and ids that tell what an element is for.
 _PURPOSES = {
@@ -59,6 +65,8 @@ class _Blocks(HTMLParser):
         self.now = _Text()
 
     def handle_starttag(self, tag, attrs):
+        if self.open and self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self._close("head")
         if tag in VOID:
             self.now.parts.append(" ")
             return
@@ -88,6 +96,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open and self.open[-1].tag == "head" and not data.isspace():
+            self._close("head")
         if self.open and self.open[-1].hidden:
             return
         self.now.parts.append(data)
@@ -112,7 +122,8 @@ def page_blocks(html: str) -> list[Block]:
     """Blocks of text in page order, white space reduced to single spaces.
 
     Unclosed and stray tags are tolerated: a block element ends an open
-    paragraph, and an end tag without a start is ignored.
+    paragraph, the first content of the body ends an open head, and an end tag
+    without a start is ignored.
     """
     parser = _Blocks()
     parser.feed(html)
