@@ -53,6 +53,23 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(F.size(parts) > 1, found).otherwise(F.array().cast(_SPAN))
 
 
+def _outside(span: Column, known: Column) -> Column:
+    """The span as an array, or its parts between the known spans that overlap it."""
+    overlaps = lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"])
+
+    def step(seen: Column, k: Column) -> Column:
+        length = k["start"] - seen["at"]
+        part = F.array(F.struct(seen["at"].alias("start"), span["rank"].alias("rank"), k["start"].alias("end"),
+                                F.substring(span["value"], seen["at"] - span["start"] + 1, length).alias("value")))
+        return F.struct(F.greatest(seen["at"], k["end"]).alias("at"),
+                        F.when(length > 0, F.concat(seen["parts"], part)).otherwise(seen["parts"]).alias("parts"))
+
+    start = F.struct(span["start"].alias("at"), F.array().cast(_SPAN).alias("parts"))
+    last = F.array(span.withField("start", span["end"]))  # closes the part after the last known span
+    cut = F.aggregate(F.array_sort(F.concat(F.filter(known, overlaps), last)), start, step, lambda seen: seen["parts"])
+    return F.when(F.exists(known, overlaps), cut).otherwise(F.array(span))
+
+
 def _square(value: Column) -> Column:
     return value * value
 
@@ -101,8 +118,9 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     cleaned = F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), _BEGIN + _MIDDLE, _OTHER * 2)
     frame = docs.withColumn(work[0], cleaned)
     frame = frame.withColumns({work[1]: F.concat(*(_matches(plain, kind) for kind in KINDS[:3])), work[2]: _matches(plain, "random")})
-    apart = F.filter(strings, lambda s: s["value"].rlike("[A-Za-z]") & ~F.exists(
-        known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    # What is left of a string beside known spans has to be as long and mixed as a whole string.
+    apart = F.filter(F.flatten(F.transform(strings, lambda s: _outside(s, known))), lambda s:
+                     (F.length(s["value"]) >= PATTERNS["random"][1]) & s["value"].rlike("[A-Za-z]") & s["value"].rlike("[0-9]"))
     # Weighted false-discovery control: a p-value counts divided by the string's share of the length.
     weighed = F.transform(apart, lambda s: F.struct(
         (_p_value(s["value"]) / F.length(s["value"])).alias("p"), s.alias("span")))
