@@ -3,7 +3,6 @@ estimate, checked on the sf0.01 tables."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from skymood.plans import feed, located, sentiment, weather
@@ -99,12 +98,15 @@ def test_sample_and_split_bounds(spark, sf001):
     assert parts.select("line_no").distinct().count() == total
 
 
-@pytest.mark.parametrize("name", ["hourly_sentiment_by_lang"])
-def test_added_query_runs(spark, sf001, name):
-    df = getattr(sentiment, name)(spark, sf001)
-    assert df.where("mean_polarity < 0 or mean_polarity > 1").count() == 0
-    assert df.agg(F.sum("n_posts")).first()[0] == spark.read.parquet(f"{sf001}/post_feed.parquet").where(
-        "created_ms is not null").count()
+def test_hourly_sentiment_counts_a_replayed_post_once(spark, sf001, tmp_path):
+    feed_rows = spark.read.parquet(f"{sf001}/post_feed.parquet")
+    # Made up: every delivery of the first feed arrives again from a fifth feed.
+    replayed = feed_rows.where("feed = 1").withColumn("feed", F.lit(5))
+    feed_rows.unionByName(replayed).write.parquet(f"{tmp_path}/post_feed.parquet")
+    spark.read.parquet(f"{sf001}/emo_lines.parquet").write.parquet(f"{tmp_path}/emo_lines.parquet")
+    hours = sentiment.hourly_sentiment_by_lang(spark, str(tmp_path))
+    assert hours.where("mean_polarity < 0 or mean_polarity > 1").count() == 0
+    assert hours.agg(F.sum("n_posts")).first()[0] == feed_rows.select("post_id").distinct().count()
 
 
 def test_weather_sentiment_by_cell_counts(spark, sf001):
