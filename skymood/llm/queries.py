@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymood.llm.html_text import extract_text
+from skymood.llm.line_dedup import keep_bitmaps, keep_lines
 from skymood.llm.ngram_join import similar_documents
 from skymood.llm.packing import pack_documents
 from skymood.llm.quality import QualityModel, fit_quality, quality_score, with_statistics
@@ -102,3 +103,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near duplicates that every document is in, and its number of direct links."""
     return similar_documents(read_table(spark, folder, "documents"))
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds: how many go, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept = keep_lines(docs, written(keep_bitmaps(docs), "keep-bitmaps"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
