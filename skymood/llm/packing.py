@@ -1,12 +1,13 @@
-"""Pack documents' tokens into training windows of one size without padding.
-
-Every document is encoded and followed by an end id. Full windows are cut off
-its front; the rests are dealt into windows by multiway differencing (Karmarkar
-and Karp): partial partitions with opposing imbalances are merged until one
-near-equal partition is left. What a window then has beyond its capacity is cut
-off and fills those with room. A task handles its rows as they come and holds
-one group of windows at a time, so nothing is shuffled and memory doesn't
-depend on the number of documents.
+"""Pack documents' tokens into training windows of one size with little padding.
+
+Every document is encoded and followed by an end id. A document longer than a
+window fills whole windows first; only such documents are cut. What is left is
+dealt into windows by multiway differencing (Karmarkar and Karp): partial
+partitions with opposing imbalances are merged until one near-equal partition
+remains. If one of its windows exceeds the capacity, the number of windows
+rises. A task handles its rows as they come and holds one group of windows at a
+time, so nothing is shuffled and memory doesn't depend on the number of
+documents.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from skymood.llm.storage import tokenizer_file
 
 WINDOW = 2048
 END_ID = 1
-GROUP_WINDOWS = 32  # windows that are dealt together
+GROUP_WINDOWS = 64  # windows that are dealt together; more take longer and leave less padding
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
@@ -69,34 +70,17 @@ def _flat(lot) -> list[int]:
     return sorted(out)
 
 
-def fill_windows(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
-    """Deal items into the fewest windows that hold them: lists of (item, start, length).
+def fill_windows(sizes: list[int], capacity: int) -> list[list[int]]:
+    """Deal whole items, none above capacity, into near-equal windows: lists of their positions.
 
-    The number of windows rises whenever the items exceed the capacity of
-    fewer. Differencing makes the windows near-equal; the excess of those over
-    capacity is cut off their last items and moves to those with room.
+    The number of windows starts where all would be full and rises while one exceeds the capacity.
     """
     windows = -(-sum(sizes) // capacity)
-    filled, cut = [], []
-    for lot in difference(sizes, windows):
-        pieces, room = [], capacity
-        for item in lot:
-            fits = min(sizes[item], room)
-            if fits:
-                pieces.append((item, 0, fits))
-            if fits < sizes[item]:
-                cut.append((item, fits, sizes[item] - fits))
-            room -= fits
-        filled.append((room, pieces))
-    for room, pieces in filled:
-        while room and cut:
-            item, start, length = cut.pop()
-            fits = min(length, room)
-            pieces.append((item, start, fits))
-            if fits < length:
-                cut.append((item, start + fits, length - fits))
-            room -= fits
-    return [pieces for _, pieces in filled]
+    while True:
+        lots = difference(sizes, windows)
+        if all(sum(sizes[item] for item in lot) <= capacity for lot in lots):
+            return lots
+        windows += 1
 
 
 class _Packer:
@@ -115,30 +99,13 @@ class _Packer:
             self.pool.append((document, ids, full, len(ids) - full))
             self.pooled += len(ids) - full
         if self.pooled >= GROUP_WINDOWS * self.capacity:
-            yield from self._deal(GROUP_WINDOWS * self.capacity)
-
-    def _deal(self, tokens: int) -> Iterator[tuple]:
-        """Pack the first ``tokens`` pooled ones; what the pool has beyond them waits."""
-        group, rest = [], []
-        for document, ids, start, length in self.pool:
-            taken = min(length, tokens)
-            tokens -= taken
-            if taken:
-                group.append((document, ids, start, taken))
-            if taken < length:
-                rest.append((document, ids, start + taken, length - taken))
-        self.pool, self.pooled = rest, sum(piece[3] for piece in rest)
-        for window in fill_windows([piece[3] for piece in group], self.capacity):
-            yield from self._sequence([(*group[item][:2], group[item][2] + start, length)
-                                       for item, start, length in window])
+            yield from self.deal()
 
-    def finish(self) -> Iterator[tuple]:
-        """Pack what is left: whole windows, then shorter ones whose lengths are powers of two."""
-        size = self.pooled - self.pooled % self.capacity
-        while self.pooled:
-            if size:
-                yield from self._deal(size)
-            size = 1 << (self.pooled.bit_length() - 1) if self.pooled else 0
+    def deal(self) -> Iterator[tuple]:
+        """Pack all that is pooled."""
+        group, self.pool, self.pooled = self.pool, [], 0
+        for window in fill_windows([piece[3] for piece in group], self.capacity):
+            yield from self._sequence([group[item] for item in window])
 
     def _sequence(self, pieces: list[tuple]) -> Iterator[tuple]:
         offset = 0
@@ -156,8 +123,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, key: str =
     Returns one row per piece: the key, ``start`` and ``length`` in the
     document's ids, ``ids_crc32`` (of the ids as little-endian 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` and the piece's ``offset`` there. Windows
-    hold at most ``window`` tokens; each task ends with a few shorter ones
-    whose lengths are powers of two. A null or empty text has only its end id.
+    hold at most ``window`` tokens and lack a few hundredths of that on
+    average; a document is cut only where it is longer than a window. A null or empty text has only its end id.
     Repeated rows are packed each, a null key stays null, other columns are
     ignored, and an empty table gives an empty result.
     """
@@ -185,7 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, key: str =
                 rows.extend(packer.add(document, encode(body or "") + end))
             if rows:
                 yield table(rows)
-        if rows := list(packer.finish()):
+        if rows := list(packer.deal()):
             yield table(rows)
 
     return frame.mapInArrow(pack, schema)

@@ -68,7 +68,8 @@ class _Blocks(HTMLParser):
         if self.open and self.open[-1].tag == "head" and tag not in _IN_HEAD:
             self._close("head")
         if tag in VOID:
-            self.now.parts.append(" ")
+            if tag != "wbr":  # only allows a line break within a word
+                self.now.parts.append(" ")
             return
         if tag not in INLINE:
             self.finish_block()

@@ -9,6 +9,8 @@ import zlib
 import numpy as np
 import sentencepiece
 
+from pyspark.sql import functions as F
+
 from skymood.llm.packing import difference, fill_windows, pack_documents
 from skymood.llm.sentence_pieces import PieceCodec, encode_and_decode
 from skymood.llm.byte_tokens import byte_encoder
@@ -57,13 +59,15 @@ def test_differencing_is_near_equal_and_complete():
     sums = [sum(sizes[i] for i in lot) for lot in lots]
     assert sorted(i for lot in lots for i in lot) == list(range(200)) and max(sums) - min(sums) < 50
     windows = fill_windows(sizes, 700)
-    assert len(windows) == -(-sum(sizes) // 700) and all(sum(p[2] for p in w) <= 700 for w in windows)
+    assert sorted(i for lot in windows for i in lot) == list(range(200))
+    assert all(sum(sizes[i] for i in lot) <= 700 for lot in windows) and len(windows) <= 1.05 * sum(sizes) / 700 + 1
+    assert len(fill_windows([600] * 7, 1000)) == 7 and fill_windows([], 700) == []  # two never fit, so the number rises
 
 
 def test_packing_places_every_token_once(spark):
     rng = random.Random(6)
     texts = [None, "", *(" ".join(rng.choices(["ka", "lore", "mi"], k=rng.choice([1, 50, 5000]))) for _ in range(60))]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumnRenamed("x", "start")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("start", F.lit("other")).withColumn("key", F.lit(0))
     encoder = byte_encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
     ids = {i: np.array([*encoder.encode(t or ""), 1], "<u4") for i, t in enumerate(texts)}
     pieces = pack_documents(docs).collect()
@@ -76,7 +80,8 @@ def test_packing_places_every_token_once(spark):
     for i, spans in covered.items():
         assert sum(n for _, n in spans) == len(ids[i])
         assert all(a + n == b for (a, n), (b, _) in zip(sorted(spans), sorted(spans)[1:]))
-    assert len(covered) == len(texts) and all(n <= 2048 and (n == 2048 or n & (n - 1) == 0) for n in windows.values())
+        assert len(spans) == -(-len(ids[i]) // 2048)  # only documents longer than a window are cut
+    assert len(covered) == len(texts) and max(windows.values()) <= 2048
     assert pack_documents(docs.limit(0)).count() == 0
 
 
