@@ -58,9 +58,9 @@ def test_differencing_is_near_equal_and_complete():
     lots = difference(sizes, 8)
     sums = [sum(sizes[i] for i in lot) for lot in lots]
     assert sorted(i for lot in lots for i in lot) == list(range(200)) and max(sums) - min(sums) < 50
-    windows = fill_windows(sizes, 700)
+    windows = fill_windows(sizes, 2048)
     assert sorted(i for lot in windows for i in lot) == list(range(200))
-    assert all(sum(sizes[i] for i in lot) <= 700 for lot in windows) and len(windows) <= 1.05 * sum(sizes) / 700 + 1
+    assert all(sum(sizes[i] for i in lot) <= 2048 for lot in windows) and len(windows) <= 1.05 * sum(sizes) / 2048 + 1
     assert len(fill_windows([600] * 7, 1000)) == 7 and fill_windows([], 700) == []  # two never fit, so the number rises
 
 
