@@ -15,8 +15,8 @@ import argparse
 from skymood import jobs
 from skymood.session import build_session
 
-STREAM_JOBS = ["collect-emoticon-posts", "collect-geo-posts", "stream-dedup-posts", "stream-score-sentiment",
-               "stream-join-weather", "stream-posts-per-cycle", "stream-land-post-feed", "stream-happiness-grid"]
+STREAM_JOBS = ["collect-parallel-feeds", "collect-emoticon-posts", "collect-geo-posts", "stream-dedup-posts",
+               "stream-score-sentiment", "stream-join-weather", "stream-posts-per-cycle", "stream-land-post-feed", "stream-happiness-grid"]
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -62,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.weather_file_manifest(spark, a.input, a.output)
     elif job == "train-weather-model":
         jobs.report(jobs.train_weather_model(spark, a.input[0], a.model))
+    elif job == "predict-mood-from-forecast":
+        jobs.predict_mood_from_forecast(spark, a.input[0], a.model, a.output)
     elif job == "happiness-map":
         jobs.happiness_map(spark, a.input[0], a.output, a.mode)
     elif job == "land-post-feed":

@@ -11,7 +11,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skymood.functions.lexicon import NEGATIVE_TERMS, POSITIVE_TERMS
+from skymood.functions.lexicon import ALL_TERMS, NEGATIVE_TERMS, POSITIVE_TERMS
 
 # Java regular expressions, evaluated on the JVM by regexp_replace.
 LINE_BREAK_RUN = "[\\r\\n]+"
@@ -105,6 +105,15 @@ def contains_any(text: Column | str, terms) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
+def replace_terms(text: Column | str, terms=ALL_TERMS, by: str = " ") -> Column:
+    """The text with every term replaced; where terms overlap, longer ones go first."""
+    out = _col(text)
+    for term in sorted((t for t in set(terms) if len(t) != 1), key=lambda t: (-len(t), t)):
+        out = F.replace(out, F.lit(term), F.lit(by))
+    singles = "".join(sorted({t for t in terms if len(t) == 1}))
+    return F.translate(out, singles, by * len(singles)) if singles else out
+
+
 def has_positive(text: Column | str, terms=POSITIVE_TERMS) -> Column:
     """True when the text holds a positive emoticon term."""
     return contains_any(text, terms)
@@ -142,3 +151,28 @@ def clean_text_sql(column: str, url_token: str = URL_TOKEN, user_token: str = US
 def tokens_sql(column: str) -> str:
     """SQL expression giving the token array of a raw text column."""
     return f"split({clean_text_sql(column)}, ' ')"
+
+
+# --- terms that keep negation ------------------------------------------------
+
+NEGATION = "not"
+NEGATED_PREFIX = "not_"
+_NOT_MARK = "!"  # cleaned tokens hold letters and digits only
+
+
+def marked_tokens_sql(column: str, stop_words: list[str] | None = None) -> str:
+    """SQL expression giving the tokens without stop words, but with a mark for each negation."""
+    words = ", ".join(sql_literal(w.lower()) for w in (stop_words if stop_words is not None else default_stop_words()))
+    marked = (f"transform({tokens_sql(column)}, t -> CASE WHEN t = '{NEGATION}' THEN '{_NOT_MARK}' "
+              f"WHEN lower(t) NOT IN ({words}) THEN t END)")
+    return f"filter({marked}, t -> t IS NOT NULL)"
+
+
+def negated_terms_sql(marked: str) -> str:
+    """SQL expression that joins each negation to the term after it (``not_happy``).
+
+    A negation counts up to the next term that isn't a stop word; one without
+    such a term is dropped.
+    """
+    return (f"filter(zip_with({marked}, concat(array(''), {marked}), (t, before) -> CASE WHEN t <> '{_NOT_MARK}' "
+            f"THEN if(before = '{_NOT_MARK}', concat('{NEGATED_PREFIX}', t), t) END), t -> t IS NOT NULL)")

@@ -22,12 +22,13 @@ from skymood.operators.maps import fold_map, mean_map, with_map_cell
 from skymood.operators.metrics import binary_metrics
 from skymood.operators.weather_join import forecast_files
 from skymood.operators.weather_join import join_weather
-from skymood.plans.weather import FEATURES, weather_pipeline
+from skymood.plans.weather import FEATURES, score_weather, weather_pipeline
 from skymood.sources import lines as line_parsers
 from skymood.sources.sinks import complete_parts, write_csv, write_parquet
 from skymood.sources.tables import POST_FEED_SCHEMA
+from skymood.sources.weather import pivot_weather_grid
 from skymood.streaming import collectors, jobs as stream_jobs
-from skymood.streaming.source import read_post_stream, run
+from skymood.streaming.source import read_feed_streams, run
 
 
 def _text(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -122,6 +123,12 @@ def train_weather_model(spark: SparkSession, observations: str, model_path: str,
                       ).first().asDict()
 
 
+def predict_mood_from_forecast(spark: SparkSession, grid: str, model_path: str, output: str) -> None:
+    """Write the expected polarity for every forecast cycle and grid point, replacing earlier output."""
+    predicted = score_weather(pivot_weather_grid(spark.read.parquet(grid)), PipelineModel.load(model_path))
+    write_parquet(predicted.select("cycle", "lat", "lon", *FEATURES, "predicted_polarity"), output)
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Add ``row_no``: the line's number over all files in order of their names.
 
@@ -192,9 +199,12 @@ def run_stream(spark: SparkSession, job: str, feeds: list[str], output: str, che
                model_path: str | None = None, grid: str | None = None, fmt: str = "parquet",
                interval: str = "5 minutes", timeout_s: float | None = None) -> None:
     """Start one of the stream jobs on the union of the landing folders ``feeds``."""
-    stream = post_ops.union_feeds(*(read_post_stream(spark, feed, fmt) for feed in feeds))
+    streams = read_feed_streams(spark, feeds, fmt)
+    stream = post_ops.union_feeds(*streams)
     trigger = {"interval": interval}
-    if job == "collect-emoticon-posts":
+    if job == "collect-parallel-feeds":
+        query = collectors.collect_parallel_feeds(streams, output, checkpoint, **trigger)
+    elif job == "collect-emoticon-posts":
         query = collectors.collect_emoticon_posts(stream, output, checkpoint, **trigger)
     elif job == "collect-geo-posts":
         query = collectors.collect_geo_posts(stream, output, checkpoint, **trigger)

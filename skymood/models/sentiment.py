@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymood.functions.text import tokens_sql
+from skymood.functions.text import marked_tokens_sql, negated_terms_sql, tokens_sql
 from skymood.sources.sinks import path_exists
 
 NUM_FEATURES = 1 << 18
@@ -32,17 +32,21 @@ WORK_COLUMNS = ("_tokens", "_terms", "features", "rawPrediction")
 
 def sentiment_pipeline(text_col: str = "raw_text", label_col: str = "label",
                        smoothing: float = 0.5, num_features: int = NUM_FEATURES,
-                       stop_words: list[str] | None = None) -> Pipeline:
+                       stop_words: list[str] | None = None, negation: bool = False) -> Pipeline:
     """The unfitted sentiment pipeline (cleaning, stop words, hashed counts, naive Bayes, column
-    drop)."""
-    tokens = SQLTransformer(statement=f"SELECT *, {tokens_sql(text_col)} AS _tokens FROM __THIS__")
-    remover = StopWordsRemover(inputCol="_tokens", outputCol="_terms")
-    if stop_words is not None:
-        remover.setStopWords(stop_words)
+    drop). With ``negation``, 'not' isn't dropped but joined to the term it negates."""
+    if negation:
+        terms = [SQLTransformer(statement=f"SELECT *, {marked_tokens_sql(text_col, stop_words)} AS _tokens FROM __THIS__"),
+                 SQLTransformer(statement=f"SELECT *, {negated_terms_sql('_tokens')} AS _terms FROM __THIS__")]
+    else:
+        remover = StopWordsRemover(inputCol="_tokens", outputCol="_terms")
+        if stop_words is not None:
+            remover.setStopWords(stop_words)
+        terms = [SQLTransformer(statement=f"SELECT *, {tokens_sql(text_col)} AS _tokens FROM __THIS__"), remover]
     tf = HashingTF(inputCol="_terms", outputCol="features", numFeatures=num_features)
     nb = NaiveBayes(featuresCol="features", labelCol=label_col, smoothing=smoothing,
                     modelType="multinomial")
-    return Pipeline(stages=[tokens, remover, tf, nb, drop_columns(WORK_COLUMNS)])
+    return Pipeline(stages=[*terms, tf, nb, drop_columns(WORK_COLUMNS)])
 
 
 def drop_columns(columns) -> SQLTransformer:

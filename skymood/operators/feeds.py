@@ -82,3 +82,30 @@ def emoticon_share_by_lang(feed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("cls") == "negative", 1)).alias("n_negative"),
         F.count(F.when(F.col("cls") == "mixed", 1)).alias("n_mixed"),
         F.count(F.when(F.col("cls") == "none", 1)).alias("n_none"))
+
+
+def feed_gaps(feed: DataFrame) -> DataFrame:
+    """Per feed and clock hour: minutes without a delivery, and posts the feed missed in them.
+
+    Every feed has a row for every UTC hour between the first and the last
+    delivery of any feed. A missed post was delivered by another feed in one of
+    the silent minutes and by this feed at no time. Rows without a feed or a
+    time are left out.
+    """
+    rows = feed.where(F.col("feed").isNotNull() & F.col("received_at").isNotNull()).select(
+        "feed", "post_id", F.floor(epoch_ms("received_at") / 60000).alias("minute"))
+    span = rows.agg(F.array_sort(F.collect_set("feed")).alias("feeds"), F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
+    every = F.array(*[F.lit(f) for f in span.feeds]).cast("array<int>")
+    first, last = (span.lo // 60, span.hi // 60 + 1) if span.feeds else (0, 0)
+    hours = feed.sparkSession.range(first, last).select(F.col("id").alias("hour"), F.explode(every).alias("feed"))
+    hour = F.floor(F.col("minute") / 60).alias("hour")
+    busy = rows.select("feed", "minute").distinct()
+    seen = rows.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(F.collect_set("feed").alias("feeds"))  # as many as feeds at most
+    missed = (rows.select("post_id", "minute").distinct().join(seen.where(F.size("feeds") < len(span.feeds)), "post_id")
+              .select("post_id", "minute", F.explode(F.array_except(every, "feeds")).alias("feed"))
+              .join(busy, ["feed", "minute"], "left_anti").select("feed", hour, "post_id").distinct()
+              .groupBy("feed", "hour").agg(F.count(F.lit(1)).alias("missed_posts")))
+    heard = busy.groupBy("feed", hour).agg(F.count(F.lit(1)).alias("n_busy"))
+    return hours.join(heard, ["feed", "hour"], "left").join(missed, ["feed", "hour"], "left").select(
+        "feed", F.timestamp_seconds(F.col("hour") * 3600).alias("hour"),
+        (60 - F.coalesce("n_busy", F.lit(0))).cast("int").alias("silent_minutes"), F.coalesce("missed_posts", F.lit(0)).alias("missed_posts"))

@@ -73,6 +73,12 @@ def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.late_delivery_report(_feed(spark, folder))
 
 
+def feed_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and hour: silent minutes and the posts that only other feeds delivered in them, to
+    spot feeds that disconnected."""
+    return feed_ops.feed_gaps(_feed(spark, folder))
+
+
 def emoticon_share_by_lang(spark: SparkSession, folder: str) -> DataFrame:
     """Per language tag: distinct posts with positive, negative, mixed or no emoticons."""
     return feed_ops.emoticon_share_by_lang(_feed(spark, folder))

@@ -11,10 +11,12 @@ from skymood.functions.geo import EUROPE, Box
 from skymood.functions.time import cycle_key, cycle_number, forecast_cycle
 from skymood.models.sentiment import score
 from skymood.operators.maps import mean_map, with_map_cell
+from skymood.operators import weather_study
 from skymood.operators.weather_join import forecast_files, join_weather
 from skymood.plans.sentiment import emoticon_model
 from skymood.sources import lines as line_parsers
 from skymood.sources.tables import read_table
+from skymood.sources.weather import pivot_weather_grid
 
 WEATHER = ["temperature", "pressure", "humidity"]
 
@@ -111,3 +113,28 @@ def weather_sentiment_by_cell(spark: SparkSession, folder: str, box: Box = EUROP
     return cells.groupBy("cycle", "cell_y", "cell_x").agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("polarity").alias("mean_polarity"),
         *[F.avg(c).alias(f"mean_{c}") for c in WEATHER])
+
+
+def weather_anomaly_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of polarity with the weather, raw and as deviations from what is usual at the
+    place and hour: whether mood follows the weather or only where and when people post."""
+    return weather_study.anomaly_correlation(build_observations(spark, folder))
+
+
+def lagged_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of polarity with the weather of the previous, the same and the next forecast
+    cycle, to test whether mood follows the weather or the forecast."""
+    around = weather_study.neighbouring_cycles(pivot_weather_grid(read_table(spark, folder, "weather_grid")))
+    metrics = [(None, c) for c in around.columns if c not in ("cycle", "lat", "lon")]
+    return weather_study.lagged_correlation(join_weather(scored_posts(spark, folder), around, metrics=metrics, pivoted=True))
+
+
+def weather_effect_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Joint effect of temperature, pressure and humidity on polarity, with errors that respect that
+    posts of one day share weather."""
+    return weather_study.weather_effect(build_observations(spark, folder))
+
+
+def posting_activity_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the number of located posts the time of day explains, and how much the weather."""
+    return weather_study.activity_drivers(parse_geo_lines(spark, folder), pivot_weather_grid(read_table(spark, folder, "weather_grid")))

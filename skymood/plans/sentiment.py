@@ -10,7 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skymood.functions.text import strip_retweet
+from skymood.functions.text import (
+    NEGATED_PREFIX, marked_tokens_sql, model_terms, negated_terms_sql, replace_terms, strip_retweet)
+from skymood.functions.time import utc_date
 from skymood.models.sentiment import fit_sentiment, score
 from skymood.operators.corpus import (
     approx_distinct_texts as _approx_distinct,
@@ -23,7 +25,8 @@ from skymood.operators.corpus import (
     token_counts_by_label as _token_counts,
 )
 from skymood.operators.metrics import binary_metrics
-from skymood.operators.posts import earliest_delivery
+from skymood.operators.posts import earliest_delivery, label_by_emoticon
+from skymood.operators.spelling import correct_spelling as _correct_spelling
 from skymood.plans.store import load_or_train, save_trained
 from skymood.sources.lines import corpus_line_rejects as _corpus_rejects
 from skymood.sources.lines import parse_labelled_csv as _parse_csv
@@ -98,6 +101,14 @@ def token_counts_by_label(spark: SparkSession, folder: str) -> DataFrame:
     return _token_counts(emoticon_corpus(spark, folder))
 
 
+def correct_spelling(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely misspellings among the emoticon corpus terms, each with the common term it stands for,
+    to shrink the model's feature space."""
+    counts = token_counts_by_label(spark, folder).groupBy(F.col("token").alias("term")).agg(
+        F.sum("n_occurrences").alias("n_occurrences"))
+    return _correct_spelling(counts)
+
+
 def fit_naive_bayes_model(spark: SparkSession, folder: str) -> DataFrame:
     """Priors and per-term likelihoods of the exact-vocabulary model."""
     return naive_bayes_table(emoticon_corpus(spark, folder))
@@ -148,9 +159,14 @@ def _fit_and_evaluate(spark: SparkSession, corpus: DataFrame, is_train, evaluate
     return model, spark.createDataFrame([row], METRICS_SCHEMA)
 
 
+def with_part(texts: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add the part of each text in the emoticon model's 90/10 split, the same wherever the text occurs."""
+    return assign_split(texts, ["raw_text"], (0.9, 0.1), seed)
+
+
 def train_emoticon_model(spark: SparkSession, folder: str, seed: int = SPLIT_SEED, evaluate: bool = True):
     """Fit on a seeded 90/10 split of the emoticon corpus; returns (model, metrics)."""
-    corpus = assign_split(emoticon_corpus(spark, folder), ["raw_text"], (0.9, 0.1), seed)
+    corpus = with_part(emoticon_corpus(spark, folder), seed)
     return _fit_and_evaluate(spark, corpus, F.col("part") == "train", evaluate)
 
 
@@ -192,6 +208,65 @@ def evaluate_emoticon_model_on_labelled(spark: SparkSession, folder: str) -> Dat
     return binary_metrics(score(test, emoticon_model(spark, folder)))
 
 
+def _right(condition=None) -> F.Column:
+    """Share of rows predicted as labelled, among those where ``condition`` holds."""
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    return F.avg(right if condition is None else F.when(condition, right))
+
+
+def compare_negation_handling(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the emoticon model with 'not' dropped as a stop word and with 'not' joined to the
+    word it negates, on the same texts."""
+    corpus = with_part(emoticon_corpus(spark, folder)).select(
+        "raw_text", "label", (F.col("part") == "train").alias("learned"), model_terms("raw_text").alias("plain"),
+        F.expr(marked_tokens_sql("raw_text")).alias("marked"))
+    corpus = corpus.withColumn("joined", F.expr(negated_terms_sql("marked"))).drop("marked")
+    corpus = corpus.withColumn("negated", F.exists("joined", lambda t: t.startswith(NEGATED_PREFIX))).persist()
+    rows = []
+    try:
+        n_train = corpus.where("learned").count()
+        for negation, terms in ((False, "plain"), (True, "joined")):
+            model = fit_sentiment(corpus.where("learned"), negation=negation)
+            tested = score(corpus.where("not learned").select("raw_text", "label", "negated"), model).agg(
+                F.count(F.lit(1)).alias("n"), _right().alias("accuracy"), F.count(F.when(F.col("negated"), 1)).alias("n_negated"),
+                _right(F.col("negated")).alias("negated_accuracy")).first()
+            n_terms = corpus.select(F.explode(terms)).distinct().count()
+            rows.append((negation, n_train, tested.n, n_terms, tested.accuracy, tested.n_negated, tested.negated_accuracy))
+    finally:
+        corpus.unpersist()
+    return spark.createDataFrame(rows, "negation boolean, n_train bigint, n_test bigint, n_terms bigint, accuracy double, "
+                                       "n_negated bigint, negated_accuracy double")
+
+
+def model_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of collection: how often the saved emoticon model agrees with the emoticons of the
+    day's texts, over all of them and over those it didn't learn from."""
+    lines = read_table(spark, folder, "emo_lines")
+    texts = lines.select(utc_date("batch_time").alias("day"), strip_retweet("line").alias("raw_text")).distinct()
+    labelled = with_part(label_by_emoticon(texts))
+    held_out = F.col("part") == "test"
+    return score(labelled, emoticon_model(spark, folder)).groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_texts"), F.count(F.when(F.col("label") == 1, 1)).alias("n_positive"), _right().alias("accuracy"),
+        F.count(F.when(held_out, 1)).alias("n_holdout"), _right(held_out).alias("holdout_accuracy"))
+
+
+def emoticon_accuracy_without_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the saved emoticon model on all test texts, on those whose terms no training text
+    has, and on these without their emoticons: the kind of text that it scores in practice."""
+    corpus = with_part(emoticon_corpus(spark, folder)).withColumn("terms", model_terms("raw_text"))
+    learned = corpus.where("part = 'train'").select("terms")
+    tested = corpus.where("part = 'test'").join(
+        learned.distinct().withColumn("seen", F.lit(True)), "terms", "left").select("raw_text", "label", F.col("seen").isNull().alias("unseen"))
+    texts = tested.select("label", "unseen", F.inline(F.array(
+        F.struct(F.col("raw_text"), F.lit(False).alias("unmarked")), F.struct(replace_terms("raw_text").alias("raw_text"), F.lit(True).alias("unmarked")))))
+    scored = score(texts, emoticon_model(spark, folder))
+    unmarked = F.col("unmarked")
+    sets = {"all": ~unmarked, "unseen": ~unmarked & F.col("unseen"), "unmarked": unmarked & F.col("unseen")}
+    return scored.agg(F.array(*[
+        F.struct(F.lit(name).alias("test_set"), F.count(F.when(chosen, 1)).alias("n_texts"), _right(chosen).alias("accuracy"))
+        for name, chosen in sets.items()]).alias("sets")).select(F.inline("sets"))
+
+
 # --- scoring -----------------------------------------------------------------
 
 def score_feed_sentiment(spark: SparkSession, folder: str) -> DataFrame:

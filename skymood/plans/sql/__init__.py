@@ -4,7 +4,8 @@ Each ``<query>.sql`` file in this folder states the result of the query of
 that name over the raw tables, registered as views under their table names.
 Emoticon tests appear as ``:positive_pattern``, ``:negative_pattern`` and
 ``:all_terms_pattern``; they are filled with regular expressions built from
-the lexicon, so the lexicon is stated once.
+the lexicon, so the lexicon is stated once. ``:query(name)`` stands for the
+result of another statement.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ def fill_placeholders(sql: str) -> str | None:
     Spark's own stop words need a running session; without one a statement
     that uses them can't be stated, and the result is None.
     """
+    sql = re.sub(r":query\((\w+)\)", lambda m: "(" + (_HERE / f"{m[1]}.sql").read_text().rstrip().rstrip(";") + ")", sql)
     for key, value in PLACEHOLDERS.items():
         sql = sql.replace(key, value)
     if ":stop_words" in sql:

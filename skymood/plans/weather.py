@@ -197,6 +197,24 @@ def score_weather_observations(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*_FIELDS, "prediction")
 
 
+def score_weather(weather: DataFrame, model: PipelineModel, into: str = "predicted_polarity") -> DataFrame:
+    """Add the regressor's prediction for temperature, pressure and humidity; null where one of them is null."""
+    complete = F.lit(True)
+    for c in FEATURES:
+        complete = complete & F.col(c).isNotNull()
+    # The model takes no nulls: zeros stand in, and their predictions are dropped.
+    filled = weather.withColumn("_weather", F.struct(*FEATURES)).withColumn("_complete", complete).fillna(0.0, FEATURES)
+    kept = [F.col(f"_weather.{c}").alias(c) if c in FEATURES else F.col(c) for c in weather.columns]
+    return model.transform(filled).select(*kept, F.when(F.col("_complete"), F.col("prediction")).alias(into))
+
+
+def predict_mood_from_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved weather regressor's polarity for every forecast cycle and grid point: the mood to
+    expect there. Points with incomplete weather stay, without a prediction."""
+    predicted = score_weather(pivot_weather_grid(spark, folder), weather_model(spark, folder))
+    return predicted.select("cycle", "lat", "lon", *FEATURES, "predicted_polarity")
+
+
 def fit_weather_network(spark: SparkSession, folder: str, max_iter: int = 1000,
                         tol: float = 0.01) -> DataFrame:
     """Fitted weights of the network on all valid rows, scaled to [0, 1]:

@@ -1,6 +1,6 @@
-"""Collectors: land the live feed as text lines, one folder of files per batch.
+"""Collectors: land the live feed as text lines or as a table of raw deliveries.
 
-Both are stateless append queries. The file sink records every committed
+All are stateless append queries. The file sink records every committed
 batch in its metadata log next to the checkpoint, so a restart after a stop
 neither loses nor repeats lines.
 """
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skymood.functions.geo import EUROPE, Box, encode_geo_line
 from skymood.functions.lexicon import ALL_TERMS
 from skymood.functions.text import flatten_text
-from skymood.operators.posts import filter_box, filter_language, filter_terms, locate
+from skymood.operators.posts import filter_box, filter_language, filter_terms, locate, union_feeds
 from skymood.streaming.source import start
 
 
@@ -46,3 +46,10 @@ def collect_geo_posts(feed: DataFrame, path: str, checkpoint: str, box: Box = EU
     lines."""
     writer = geo_lines(feed, box).select(F.col("line").alias("value")).writeStream.format("text")
     return start(writer.outputMode("append"), checkpoint, interval, available_now, path)
+
+
+def collect_parallel_feeds(feeds: list[DataFrame], path: str, checkpoint: str, interval: str = "5 minutes",
+                           available_now: bool = False) -> StreamingQuery:
+    """Start collecting several feeds at once into one table of raw deliveries: every row of every
+    feed, repeats included, with all columns."""
+    return start(union_feeds(*feeds).writeStream.format("parquet").outputMode("append"), checkpoint, interval, available_now, path)

@@ -20,6 +20,16 @@ def read_post_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+def read_feed_streams(spark: SparkSession, paths: list[str], fmt: str = "parquet",
+                      max_files_per_trigger: int | None = None) -> list[DataFrame]:
+    """A stream for each feed's landing folder, in order of their paths.
+
+    A checkpoint knows its inputs by their order, so a restart may list them in
+    any order, but a feed that is added or removed needs a new checkpoint.
+    """
+    return [read_post_stream(spark, path, fmt, max_files_per_trigger) for path in sorted(paths)]
+
+
 def parse_post_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Decode JSON post records held in a string or binary ``value`` column
     (for example from a message queue) into the declared feed schema."""
