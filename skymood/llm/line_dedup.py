@@ -30,7 +30,13 @@ DROPPED, UNSETTLED, FIRST = range(3)  # kinds of rows that a task returns
 
 def line_key(line: Column) -> Column:
     """What lines are compared by: without blanks at both ends and with A to Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), CAPITALS, CAPITALS.lower())
+    trimmed = F.btrim(line, F.lit(BLANKS))
+    # Lower case is the same for lines of ASCII characters, and much faster.
+    return F.when(F.octet_length(trimmed) == F.length(trimmed), F.lower(trimmed)).otherwise(F.translate(trimmed, CAPITALS, CAPITALS.lower()))
+
+
+def _line_count(text: str) -> Column:
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("bigint")
 
 
 def _line_hashes(docs: DataFrame, shortest: int) -> DataFrame:
@@ -99,7 +105,8 @@ def keep_bitmaps(docs: DataFrame, key: str = "doc_id", text: str = "text", short
     table gives an empty result.
     """
     texts = _texts(docs, key, text)
-    lines = _line_hashes(texts, shortest).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    # Written first, as finding the ranges reads them once more.
+    lines = written(_line_hashes(texts, shortest), "line-hashes").repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     schema = T.StructType([*lines.schema.fields, T.StructField("kind", T.IntegerType())])
     found = written(lines.mapInPandas(_stream, schema), "repeated-lines")
     # At most two rows a task, whatever the number of lines.
@@ -107,11 +114,10 @@ def keep_bitmaps(docs: DataFrame, key: str = "doc_id", text: str = "text", short
     dropped = (found.where(F.col("kind") != FIRST).join(F.broadcast(first), ["high", "low"], "left")
                .where((F.col("kind") == DROPPED) | (F.col("doc") != F.col("first")))
                .groupBy("doc", "text_hash").agg(F.collect_set("line").alias("dropped")))
-    count = F.length("text") - F.length(F.translate("text", "\n", "")) + 1
     none = F.array().cast("array<int>")
-    counted = (texts.select("doc", "text_hash", count.alias("n_lines")).join(dropped, ["doc", "text_hash"], "left")
+    counted = (texts.select("doc", "text_hash", _line_count("text").alias("n_lines")).join(dropped, ["doc", "text_hash"], "left")
                .withColumn("dropped", F.coalesce("dropped", none)))
-    return counted.select(F.col("doc").alias(key), "text_hash", F.col("n_lines").cast("bigint").alias("n_lines"),
+    return counted.select(F.col("doc").alias(key), "text_hash", "n_lines",
                           F.size("dropped").cast("bigint").alias("n_dropped"), _bitmap("dropped", "n_lines").alias("keep"))
 
 
@@ -122,7 +128,7 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame, key: str = "doc_id", text: s
     """
     changed = bitmaps.where("n_dropped > 0").dropDuplicates([key, "text_hash"]).withColumnRenamed(key, "doc")
     marked = mark_likely(_texts(docs, key, text), changed.select("doc"), "doc", "_likely")
-    count = (F.length("text") - F.length(F.translate("text", "\n", "")) + 1).cast("bigint")
+    count = _line_count("text")
     same = marked.where("not _likely").select("doc", "text", count.alias("n_lines"), F.lit(0).cast("bigint").alias("n_dropped"))
     cut = marked.where("_likely").join(changed.drop("n_lines").hint("shuffle_hash"), ["doc", "text_hash"], "left").select(
         "doc", F.when(F.col("keep").isNull(), F.col("text")).otherwise(_kept("text", F.coalesce("keep", F.lit(ALL_KEPT)))).alias("text"),
