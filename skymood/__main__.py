@@ -50,6 +50,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.report(jobs.train_labelled_sentiment(spark, a.input[0], a.test, a.model))
     elif job == "train-emoticon-sentiment":
         jobs.report(jobs.train_emoticon_sentiment(spark, a.input[0], a.model))
+    elif job == "tune-sentiment-model":
+        jobs.report(jobs.tune_sentiment_model(spark, a.input[0], a.model))
     elif job == "build-observations":
         jobs.build_observations(spark, a.input, a.grid, a.model, a.output)
     elif job == "export-happiness":
@@ -68,6 +70,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.happiness_map(spark, a.input[0], a.output, a.mode)
     elif job == "land-post-feed":
         jobs.land_post_feed(spark, a.input[0], a.output, a.format)
+    elif job == "apply-deletion-notices":
+        jobs.apply_deletion_notices(spark, *a.input, a.output)
     else:
         parser.error(f"unknown job {job}")
     spark.stop()

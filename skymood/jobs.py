@@ -14,8 +14,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skymood import landing
 from skymood.functions.time import cycle_key
 from skymood.models.sentiment import fit_sentiment, save_model, score
+from skymood.models.tuning import cross_validate
 from skymood.operators import corpus as corpus_ops
 from skymood.operators import posts as post_ops
 from skymood.operators.maps import fold_map, mean_map, with_map_cell
@@ -24,7 +26,7 @@ from skymood.operators.weather_join import forecast_files
 from skymood.operators.weather_join import join_weather
 from skymood.plans.weather import FEATURES, score_weather, weather_pipeline
 from skymood.sources import lines as line_parsers
-from skymood.sources.sinks import complete_parts, write_csv, write_parquet
+from skymood.sources.sinks import write_csv, write_parquet
 from skymood.sources.tables import POST_FEED_SCHEMA
 from skymood.sources.weather import pivot_weather_grid
 from skymood.streaming import collectors, jobs as stream_jobs
@@ -80,6 +82,15 @@ def train_emoticon_sentiment(spark: SparkSession, corpus: str, model_path: str,
                   split.where("part = 'test'").drop("part"), model_path)
 
 
+def tune_sentiment_model(spark: SparkSession, corpus: str, model_path: str) -> list[dict]:
+    """Cross-validate the sentiment model's settings, train the best one on the whole corpus and save it."""
+    texts = spark.read.parquet(corpus)
+    results = [row.asDict() for row in cross_validate(texts).collect()]
+    best = next(row for row in results if row["chosen"])
+    save_model(fit_sentiment(texts, smoothing=best["smoothing"], idf=best["idf"]), model_path)
+    return results
+
+
 def build_observations(spark: SparkSession, inputs: list[str], grid: str, model_path: str,
                        output: str) -> None:
     """Write one observation per parsed located post: place, time, polarity and weather."""
@@ -158,36 +169,18 @@ def happiness_map(spark: SparkSession, export: str, output: str, mode: str = "fo
 def land_post_feed(spark: SparkSession, feed: str, output: str, fmt: str = "parquet") -> None:
     """Upsert the feed into the posts table by post_id and quarantine rejected rows.
 
-    A post keeps its earliest delivery, and a delivery that was landed before
-    isn't counted again, so reruns and overlapping inputs in any order change
-    nothing. Every run writes complete new versions beside the old ones and
-    never alters these: a failed run leaves the last version in place. Old
-    versions may be deleted at any time. ``read_landed`` reads the newest.
+    Only the buckets that the feed's posts are in are written anew;
+    ``skymood.landing.read_landed`` reads the result.
+    """
+    landing.land(spark, spark.read.schema(POST_FEED_SCHEMA).format(fmt).load(feed), output)
+
+
+def apply_deletion_notices(spark: SparkSession, deletions: str, removals: str, output: str) -> None:
+    """Remove deleted posts and withdrawn locations from the landed posts, for good.
+
+    The inputs are tables of ``post_id`` and of ``user_id, up_to_post_id``.
     """
-    rows = spark.read.schema(POST_FEED_SCHEMA).format(fmt).load(feed)
-    deliveries, posts = post_ops.count_deliveries(rows), post_ops.land_partial(rows)
-    rejected = post_ops.rejected_posts(rows)
-    version = max(complete_parts(spark, f"{output}/posts", VERSION), default=0)
-    if version:
-        known = lambda table: spark.read.parquet(f"{output}/{table}/{VERSION}{version}")
-        deliveries = post_ops.merge_deliveries(known("deliveries"), deliveries)
-        posts = post_ops.merge_landed(known("posts").unionByName(posts))
-        rejected = known("quarantine").unionByName(rejected)
-    place = lambda table: f"{output}/{table}/{VERSION}{version + 1}"
-    write_parquet(deliveries, place("deliveries"))
-    write_parquet(rejected.distinct(), place("quarantine"))
-    counts = spark.read.parquet(place("deliveries")).groupBy("post_id").agg(F.sum("copies").alias("deliveries"))
-    # Posts come last: a version counts once they are complete.
-    write_parquet(posts.drop("deliveries").join(counts, "post_id"), place("posts"))
-
-
-VERSION = "version="
-
-
-def read_landed(spark: SparkSession, output: str, table: str = "posts") -> DataFrame:
-    """The newest complete version of ``posts``, ``deliveries`` or ``quarantine``."""
-    version = max(complete_parts(spark, f"{output}/posts", VERSION))
-    return spark.read.parquet(f"{output}/{table}/{VERSION}{version}").drop("first_feed")
+    landing.apply_notices(spark, spark.read.parquet(deletions), spark.read.parquet(removals), output)
 
 
 def weather_file_manifest(spark: SparkSession, inputs: list[str], output: str) -> None:

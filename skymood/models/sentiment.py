@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +32,11 @@ WORK_COLUMNS = ("_tokens", "_terms", "features", "rawPrediction")
 
 def sentiment_pipeline(text_col: str = "raw_text", label_col: str = "label",
                        smoothing: float = 0.5, num_features: int = NUM_FEATURES,
-                       stop_words: list[str] | None = None, negation: bool = False) -> Pipeline:
+                       stop_words: list[str] | None = None, negation: bool = False,
+                       idf: bool = False) -> Pipeline:
     """The unfitted sentiment pipeline (cleaning, stop words, hashed counts, naive Bayes, column
-    drop). With ``negation``, 'not' isn't dropped but joined to the term it negates."""
+    drop). With ``negation``, 'not' isn't dropped but joined to the term it negates;
+    with ``idf``, counts are weighted by the terms' rarity."""
     if negation:
         terms = [SQLTransformer(statement=f"SELECT *, {marked_tokens_sql(text_col, stop_words)} AS _tokens FROM __THIS__"),
                  SQLTransformer(statement=f"SELECT *, {negated_terms_sql('_tokens')} AS _terms FROM __THIS__")]
@@ -43,10 +45,12 @@ def sentiment_pipeline(text_col: str = "raw_text", label_col: str = "label",
         if stop_words is not None:
             remover.setStopWords(stop_words)
         terms = [SQLTransformer(statement=f"SELECT *, {tokens_sql(text_col)} AS _tokens FROM __THIS__"), remover]
-    tf = HashingTF(inputCol="_terms", outputCol="features", numFeatures=num_features)
+    counts = [HashingTF(inputCol="_terms", outputCol="_counts" if idf else "features", numFeatures=num_features)]
+    if idf:
+        counts.append(IDF(inputCol="_counts", outputCol="features"))
     nb = NaiveBayes(featuresCol="features", labelCol=label_col, smoothing=smoothing,
                     modelType="multinomial")
-    return Pipeline(stages=[*terms, tf, nb, drop_columns(WORK_COLUMNS)])
+    return Pipeline(stages=[*terms, *counts, nb, drop_columns(WORK_COLUMNS + (("_counts",) if idf else ()))])
 
 
 def drop_columns(columns) -> SQLTransformer:

@@ -9,15 +9,14 @@ Two levels are offered per cycle and cell:
 
 The fold is computed exactly and in parallel: it is associative over
 consecutive segments, ``fold(A then B) = fold(B) + fold(A) / 2**len(B)``.
-Points are cut into segments of at most ``segment_rows`` consecutive order
-keys, each segment folds its own (bounded) sorted list, and the segments are
-combined with their suffix counts. A cell holding a third of all points is
-then spread over many tasks instead of one.
+Points are folded in segments of consecutive order keys, the segments in longer
+ones, and these in turn, so no task ever holds more than one segment of a cell,
+even if the cell has a third of all points.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymood.functions.geo import EUROPE, Box, mercator_cell, valid_latitude
@@ -37,24 +36,25 @@ def mean_map(points: DataFrame, keys=("cycle", "cell_y", "cell_x"), value_col: s
                                      F.avg(value_col).alias("level"))
 
 
+SEGMENT_KEYS = (4096, 65_536)  # order keys in a segment, and segments in a longer one
+
+
 def fold_map(points: DataFrame, order_col: str, keys=("cycle", "cell_y", "cell_x"),
-             value_col: str = "polarity", segment_rows: int = 4096) -> DataFrame:
+             value_col: str = "polarity", segment_keys=SEGMENT_KEYS) -> DataFrame:
     """``n_points`` and the order-dependent fold ``level`` per key.
 
-    ``order_col`` must be unique per row (a line number), so each segment of
-    ``segment_rows`` consecutive order values holds at most that many rows.
+    ``order_col`` must be unique per row (a line number), so each segment holds
+    at most as many entries as ``segment_keys`` says.
     """
-    keys = list(keys)
-    seg = F.floor(F.col(order_col) / F.lit(segment_rows)).alias("_seg")
-    per_segment = (points.select(*keys, seg, F.struct(F.col(order_col).alias("o"),
-                                                      F.col(value_col).alias("p")).alias("_pt"))
-                   .groupBy(*keys, "_seg")
-                   .agg(F.array_sort(F.collect_list("_pt")).alias("_pts"))
-                   .select(*keys, "_seg", F.size("_pts").alias("_n"),
-                           F.aggregate("_pts", F.lit(0.0), lambda v, x: (v + x["p"]) / 2).alias("_v")))
-    later = Window.partitionBy(*keys).orderBy(F.col("_seg").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    weighted = per_segment.withColumn("_after", F.coalesce(F.sum("_n").over(later), F.lit(0)))
-    return (weighted.groupBy(*keys)
-            .agg(F.sum("_n").cast("bigint").alias("n_points"),
-                 F.sum(F.col("_v") * F.pow(F.lit(2.0), -F.col("_after"))).alias("level")))
+    parts = points.select(*keys, F.col(order_col).alias("_at"), F.lit(1).cast("bigint").alias("_n"), (F.col(value_col) / 2).alias("_v"))
+    for length in segment_keys:
+        parts = _fold_segments(parts.withColumn("_segment", F.floor(F.col("_at") / length)), [*keys, "_segment"]).withColumnRenamed("_segment", "_at")
+    return _fold_segments(parts, list(keys)).withColumnsRenamed({"_n": "n_points", "_v": "level"})
+
+
+def _fold_segments(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Fold the parts of each key in ascending order into one part."""
+    ordered = F.array_sort(F.collect_list(F.struct("_at", "_n", "_v")))
+    folded = F.aggregate("_parts", F.lit(0.0), lambda level, part: level * F.pow(F.lit(2.0), -part["_n"]) + part["_v"])
+    return (parts.groupBy(*keys).agg(ordered.alias("_parts"), F.sum("_n").alias("_n"))
+            .select(*keys, "_n", folded.alias("_v")))

@@ -111,13 +111,13 @@ def rejected_posts(feed: DataFrame) -> DataFrame:
     return (feed.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull()))
 
 
-def land_partial(feed: DataFrame) -> DataFrame:
+def land_partial(feed: DataFrame, columns=LANDED_COLUMNS) -> DataFrame:
     """Landed rows of a slice of the feed, keeping ``first_feed`` for merging."""
     valid = locate(feed.where(reject_reason().isNull()))
-    return earliest_delivery(valid, LANDED_COLUMNS)
+    return earliest_delivery(valid, columns)
 
 
-def merge_landed(partials: DataFrame, keep_batch: bool = False) -> DataFrame:
+def merge_landed(partials: DataFrame, keep_batch: bool = False, columns=LANDED_COLUMNS) -> DataFrame:
     """Combine landed partials that cover *disjoint* slices of the feed.
 
     Keeps the earliest first delivery (then smallest feed) and adds delivery
@@ -126,11 +126,11 @@ def merge_landed(partials: DataFrame, keep_batch: bool = False) -> DataFrame:
     ``batch_id``), ready to merge again.
     """
     payload = F.struct(F.col("first_received_at").alias("_r"), F.col("first_feed").alias("_f"),
-                       *[F.col(c) for c in LANDED_COLUMNS])
+                       *[F.col(c) for c in columns])
     extra = [F.max("batch_id").alias("batch_id")] if keep_batch else []
     grouped = partials.groupBy("post_id").agg(F.min(payload).alias("_first"),
                                               F.sum("deliveries").alias("deliveries"), *extra)
-    return grouped.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in LANDED_COLUMNS],
+    return grouped.select("post_id", *[F.col(f"_first.{c}").alias(c) for c in columns],
                           F.col("_first._r").alias("first_received_at"),
                           F.col("_first._f").alias("first_feed"),
                           F.col("deliveries").cast("bigint").alias("deliveries"),

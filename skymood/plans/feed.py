@@ -10,7 +10,7 @@ from skymood.functions.lexicon import ALL_TERMS
 from skymood.functions.text import (
     clean_text, flatten_text, model_terms, reduce_features)
 from skymood.functions.time import cycle_key, forecast_cycle
-from skymood.operators import feeds as feed_ops
+from skymood.operators import accounts, feeds as feed_ops
 from skymood.operators import posts as post_ops
 from skymood.operators.maps import with_map_cell
 from skymood.operators.weather_join import join_weather
@@ -137,6 +137,18 @@ def land_post_feed(spark: SparkSession, folder: str) -> DataFrame:
     return post_ops.land_posts(_feed(spark, folder))
 
 
+def find_automated_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that mostly post one text pattern with changing numbers, links or mentions, to keep
+    them out of the mood map and the weather study."""
+    return accounts.find_automated_accounts(_feed(spark, folder))
+
+
+def locate_posts_by_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts without a location, each with the place of the same author's located post closest in
+    time, to gain data for the weather study."""
+    return accounts.locate_by_author(_feed(spark, folder))
+
+
 def join_posts_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery with the weather at its nearest whole-degree point and cycle."""
     located = post_ops.locate(_feed(spark, folder)).select(*DELIVERY, "created_ms", "lat", "lon")

@@ -14,6 +14,7 @@ from skymood.functions.text import (
     NEGATED_PREFIX, marked_tokens_sql, model_terms, negated_terms_sql, replace_terms, strip_retweet)
 from skymood.functions.time import utc_date
 from skymood.models.sentiment import fit_sentiment, score
+from skymood.models.tuning import cross_validate
 from skymood.operators.corpus import (
     approx_distinct_texts as _approx_distinct,
     assign_split,
@@ -35,6 +36,7 @@ from skymood.sources.tables import read_table
 SPLIT_SEED = 42
 EMOTICON_MODEL = "emoticon-sentiment"
 LABELLED_MODEL = "labelled-sentiment"
+TUNED_MODEL = "tuned-emoticon-sentiment"
 
 
 # --- corpora -----------------------------------------------------------------
@@ -194,6 +196,19 @@ def train_emoticon_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return metrics
 
 
+def tune_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated accuracy of the emoticon model's settings; the best one is trained on the whole
+    corpus and saved beside the model in use."""
+    corpus = emoticon_corpus(spark, folder).persist()
+    try:
+        results = cross_validate(corpus)
+        best = results.where("chosen").first()
+        save_trained(spark, TUNED_MODEL, folder, fit_sentiment(corpus, smoothing=best.smoothing, idf=best.idf))
+    finally:
+        corpus.unpersist()
+    return results
+
+
 def train_labelled_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the labelled model on the training file, save it and report its metrics on the test
     file."""

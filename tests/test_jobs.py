@@ -8,7 +8,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from skymood import jobs
+from skymood import jobs, landing
+from skymood.landing import read_landed
 from skymood.operators.posts import land_posts
 from skymood.session import fresh_work_path
 from skymood.sources.sinks import write_csv
@@ -36,7 +37,7 @@ def _land(spark, out, rows):
     source = fresh_work_path(spark, "feed")
     _feed(spark, rows).write.parquet(source)
     jobs.land_post_feed(spark, source, out)
-    return sorted(map(tuple, jobs.read_landed(spark, out).collect()))
+    return sorted(map(tuple, read_landed(spark, out).collect()))
 
 
 # Made-up deliveries for the tests: post, feed, second of arrival, text.
@@ -52,28 +53,59 @@ def test_landing_again_or_in_any_order_changes_nothing(spark):
         _land(spark, out, halves[0])
         assert _land(spark, out, halves[1]) == whole
         assert _land(spark, out, EARLY[1:]) == whole
-        assert jobs.read_landed(spark, out, "quarantine").count() == 2
+        assert read_landed(spark, out, "quarantine").count() == 2
 
 
 def test_failed_landing_loses_nothing(spark, monkeypatch):
     out = fresh_work_path(spark, "landed")
     before = _land(spark, out, EARLY)
-    write, calls = jobs.write_parquet, []
+    write, calls = landing.write_parquet, []
 
-    def fail_last(frame, path):
+    def fail_last(frame, path, *more):
         calls.append(path)
-        if len(calls) == 3:
+        if len(calls) == 4:
             raise OSError("disk full")
-        write(frame, path)
+        write(frame, path, *more)
 
-    monkeypatch.setattr(jobs, "write_parquet", fail_last)
+    monkeypatch.setattr(landing, "write_parquet", fail_last)
     with pytest.raises(OSError):
         _land(spark, out, LATE)
     monkeypatch.undo()
-    assert sorted(map(tuple, jobs.read_landed(spark, out).collect())) == before
+    assert sorted(map(tuple, read_landed(spark, out).collect())) == before
     assert len(_land(spark, out, LATE)) == 3
 
 
+def test_small_delivery_leaves_other_buckets_alone(spark):
+    out = fresh_work_path(spark, "landed")
+    bucket = 1 << landing.BUCKET_BITS
+    _land(spark, out, [(day * bucket + i, 1, i, "x") for day in range(5) for i in range(1, 4)])
+    before = set(landing._Store(spark, out).folders.items())
+    assert len(_land(spark, out, [(3 * bucket + 2, 2, 0, "earlier"), (3 * bucket + 9, 1, 0, "new")])) == 16
+    changed = {key for key, _ in set(landing._Store(spark, out).folders.items()) - before}
+    assert changed == {("posts", 3), ("deliveries", 3), ("quarantine", None)}
+
+
+def test_notices_hold_when_posts_arrive_again(spark):
+    out = fresh_work_path(spark, "landed")
+    bucket = 1 << landing.BUCKET_BITS
+    point = {"lat": 1.0, "lon": 2.0}
+    # Made-up posts of two authors; the last one arrives after the notices.
+    posts = [(p, 1, T0, 1791158400000, user, "en", "t", point, None)
+             for p, user in ((1, 7), (2, 7), (bucket, 7), (bucket + 1, 8), (5 * bucket, 8), (2 * bucket, 7))]
+    feed = lambda rows: spark.createDataFrame(rows, POST_FEED_SCHEMA)
+    landing.land(spark, feed(posts[:-1]), out)
+    notices = lambda deleted, removed: (spark.createDataFrame([(p,) for p in deleted], "post_id long"),
+                                        spark.createDataFrame(removed, "user_id long, up_to_post_id long"))
+    untouched = landing._Store(spark, out).folders["posts", 5]
+    landing.apply_notices(spark, *notices([2, 2, 2 * bucket + 5, None], [(7, 1), (7, bucket), (99, 1), (8, 0)]), out)
+    landing.apply_notices(spark, *notices([2 * bucket], [(7, 1)]), out)
+    assert landing._Store(spark, out).folders["posts", 5] == untouched
+    want = [(1, None), (bucket, None), (bucket + 1, 1.0), (5 * bucket, 1.0)]
+    for _ in range(2):
+        assert sorted((r.post_id, r.lat) for r in read_landed(spark, out).collect()) == want
+        landing.land(spark, feed(posts), out)
+
+
 def test_map_job_folds_lines_by_file_name(spark):
     export = fresh_work_path(spark, "export")
     # Made-up points of one cell; the second file is longer, and Spark reads it first.

@@ -30,7 +30,7 @@ def test_segmented_fold_equals_sequential_fold(spark, segment_rows):
     for row_no in rnd.sample(range(10000), 300):
         rows.append((row_no, rnd.choice([1, 2]), rnd.choice([0, 1]), 0, rnd.random()))
     df = spark.createDataFrame(rows, "row_no long, cycle long, cell_y int, cell_x int, polarity double")
-    got = {(r.cycle, r.cell_y): (r.n_points, r.level) for r in fold_map(df, "row_no", segment_rows=segment_rows).collect()}
+    got = {(r.cycle, r.cell_y): (r.n_points, r.level) for r in fold_map(df, "row_no", segment_keys=(segment_rows, 5)).collect()}
     for key in got:
         pts = sorted((r[0], r[4]) for r in rows if (r[1], r[2]) == key)
         assert got[key][0] == len(pts)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from skymood import jobs
 from skymood.functions.text import marked_tokens_sql, model_terms, negated_terms_sql, replace_terms
+from skymood.models.sentiment import fit_sentiment, score
+from skymood.models.tuning import cross_validate
+from skymood.operators.corpus import hash_fraction
 from skymood.plans import sentiment, weather
 from skymood.session import fresh_work_path
 from skymood.sources.tables import table_path
@@ -80,3 +83,19 @@ def test_forecast_predictions(spark, sf001):
     jobs.predict_mood_from_forecast(spark, table_path(sf001, "weather_grid"), model, output)
     assert spark.read.parquet(output).exceptAll(predicted).count() == 0 and spark.read.parquet(output).count() == predicted.count()
     predicted.unpersist()
+
+
+def test_tuning_equals_models_fitted_without_each_fold(spark, sf001):
+    corpus = sentiment.emoticon_corpus(spark, sf001).persist()
+    got = {(r.smoothing, r.idf): r for r in cross_validate(corpus, smoothings=(0.5, 2.0), folds=2).collect()}
+    parts = corpus.withColumn("fold", F.floor(hash_fraction("raw_text", seed=42) * 2))
+    for idf in (False, True):
+        right = 0
+        for fold in (0, 1):
+            model = fit_sentiment(parts.where(f"fold <> {fold}"), smoothing=2.0, idf=idf)
+            right += score(parts.where(f"fold = {fold}"), model).where("prediction = label").count()
+        assert got[2.0, idf].n_texts == corpus.count()
+        assert got[2.0, idf].accuracy == pytest.approx(right / corpus.count(), abs=1e-3)  # ties may fall either way
+    best = max(r.accuracy for r in got.values())
+    assert [r.accuracy for r in got.values() if r.chosen] == [best]
+    corpus.unpersist()

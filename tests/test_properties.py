@@ -33,7 +33,7 @@ def test_fold_ignores_partitioning(spark, sf001):
     points = read_table(spark, sf001, "happiness_points").where("lat > 33 and lat < 60 and lon > -20 and lon < 40")
     cells = with_map_cell(points).where("in_map")
     a = {(r.cycle, r.cell_y, r.cell_x): r.level for r in fold_map(cells, "row_no").collect()}
-    b = {(r.cycle, r.cell_y, r.cell_x): r.level for r in fold_map(cells.repartition(7), "row_no", segment_rows=5).collect()}
+    b = {(r.cycle, r.cell_y, r.cell_x): r.level for r in fold_map(cells.repartition(7), "row_no", segment_keys=(5, 3)).collect()}
     assert a.keys() == b.keys()
     assert all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
 
