@@ -16,7 +16,7 @@ from skymood.operators.weather_join import forecast_files, join_weather
 from skymood.plans.sentiment import emoticon_model
 from skymood.sources import lines as line_parsers
 from skymood.sources.tables import read_table
-from skymood.sources.weather import pivot_weather_grid
+from skymood.sources.weather import pivot_weather_grid as _pivot
 
 WEATHER = ["temperature", "pressure", "humidity"]
 
@@ -124,7 +124,7 @@ def weather_anomaly_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def lagged_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of polarity with the weather of the previous, the same and the next forecast
     cycle, to test whether mood follows the weather or the forecast."""
-    around = weather_study.neighbouring_cycles(pivot_weather_grid(read_table(spark, folder, "weather_grid")))
+    around = weather_study.neighbouring_cycles(_pivot(read_table(spark, folder, "weather_grid")))
     metrics = [(None, c) for c in around.columns if c not in ("cycle", "lat", "lon")]
     return weather_study.lagged_correlation(join_weather(scored_posts(spark, folder), around, metrics=metrics, pivoted=True))
 
@@ -137,4 +137,4 @@ def weather_effect_significance(spark: SparkSession, folder: str) -> DataFrame:
 
 def posting_activity_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the number of located posts the time of day explains, and how much the weather."""
-    return weather_study.activity_drivers(parse_geo_lines(spark, folder), pivot_weather_grid(read_table(spark, folder, "weather_grid")))
+    return weather_study.activity_drivers(parse_geo_lines(spark, folder), _pivot(read_table(spark, folder, "weather_grid")))
