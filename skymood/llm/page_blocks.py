@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -61,6 +62,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[_Open] = []
+        self.depth: Counter[str] = Counter()  # open elements of each tag
         self.blocks: list[Block] = []
         self.now = _Text()
 
@@ -73,17 +75,18 @@ class _Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self.finish_block()
-            if any(o.tag == _ENDS_PARAGRAPH for o in self.open) and tag != "li":
+            if self.depth[_ENDS_PARAGRAPH] and tag != "li":
                 self._close(_ENDS_PARAGRAPH)
             elif tag in ("li", "dt", "dd", "tr", "td", "th", "option") and self.open and self.open[-1].tag == tag:
-                self.open.pop()
+                self._close(tag)
         names = self.open[-1].names if self.open else frozenset()
         own = {tag} & _STRUCTURE
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
                 own = own | {_PURPOSE[w] for w in re.findall("[a-z]+", value.lower()) if w in _PURPOSE}
         hidden = tag in HIDDEN or bool(self.open) and self.open[-1].hidden
-        self.open.append(_Open(tag, names | own if own else names, hidden))
+        self.open.append(_Open(tag, names | own if own - names else names, hidden))
+        self.depth[tag] += 1
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -91,10 +94,9 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def _close(self, tag):
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                return
+        before = self.depth[tag]
+        while before and self.depth[tag] == before:
+            self.depth[self.open.pop().tag] -= 1
 
     def handle_data(self, data):
         if self.open and self.open[-1].tag == "head" and not data.isspace():
@@ -102,7 +104,7 @@ class _Blocks(HTMLParser):
         if self.open and self.open[-1].hidden:
             return
         self.now.parts.append(data)
-        if any(o.tag == "a" for o in self.open):
+        if self.depth["a"]:
             self.now.linked += len(data)
         if self.open and not data.isspace():
             self.now.names = self.open[-1].names
@@ -124,7 +126,8 @@ def page_blocks(html: str) -> list[Block]:
 
     Unclosed and stray tags are tolerated: a block element ends an open
     paragraph, the first content of the body ends an open head, and an end tag
-    without a start is ignored.
+    without a start is ignored. Time grows with the page's length, however deep
+    its elements are nested.
     """
     parser = _Blocks()
     parser.feed(html)

@@ -93,3 +93,21 @@ def test_section_counts_add_up(spark):
         own = [r for r in got if r.doc_id == i]
         assert sum(r.n_tokens for r in own) == len(encoder.encode(text or ""))
         assert sum(r.n_chars for r in own) == len(text or "") and own
+
+
+def test_section_counts_equal_a_walk_over_the_tokens(spark):
+    texts = [t.replace("\t", "\n\n") for t in odd_texts(200)] + ["\n" * 50, "word\n\n\n  word\r\n\r\n" * 2000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumns({"key": F.lit(1), "n_tokens": F.lit("other")})
+    encoder = byte_encoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    token = {rank: data for data, rank in encoder.ranks.items()}
+    want = {}
+    for i, text in enumerate(texts):
+        data, at = text.encode(), 0
+        line = [0, *np.cumsum(np.frombuffer(data, np.uint8) == 10).tolist()]  # line ends before each byte
+        for rank in np.frombuffer(encoder.encode(text), np.uint32).tolist():
+            want[i, line[at]] = want.get((i, line[at]), 0) + 1
+            at += len(token[rank])
+    rows = count_section_tokens(docs).collect()
+    assert {(r.doc_id, r.section): r.n_tokens for r in rows if r.n_tokens} == want
+    assert all(texts[r.doc_id][r.start_char:r.start_char + r.n_chars].count("\n") <= 1 for r in rows)
+    assert count_section_tokens(docs.limit(0)).count() == 0
