@@ -22,6 +22,7 @@ KEYS = ["_cycle_idx", "_iy", "_ix"]
 # Largest grid, in rows of the table handed in, that is broadcast to every
 # task: at most this many keyed rows of a few doubles each (about 100 MB).
 BROADCAST_LIMIT_ROWS = 2_000_000
+NOWHERE_KEYS = 1 << 20  # keys, far off any lattice, for rows that have no place or time
 
 
 def keyed_grid(grid_wide: DataFrame, metric_columns: list[str], origin=(0.0, 0.0),
@@ -54,7 +55,8 @@ def join_weather(df: DataFrame, grid: DataFrame, lat_col: str = "lat", lon_col:
     an upper bound on its keyed rows, is within ``broadcast_limit_rows``; for
     an unfiltered Parquet table Spark answers that count from file footers.
     Larger grids are joined by sort-merge, where adaptive execution splits
-    skewed post keys.
+    skewed post keys. Rows without a place or time match nothing; they are
+    spread over the tasks of that join instead of meeting in one.
     """
     names = [c for _, c in metrics]
     clash = [c for c in names if c in df.columns]
@@ -62,10 +64,16 @@ def join_weather(df: DataFrame, grid: DataFrame, lat_col: str = "lat", lon_col:
         raise ValueError(f"columns already exist: {clash}")
     wide = grid if pivoted else pivot_weather_grid(grid, metrics)
     right = keyed_grid(wide, names, origin, step)
-    right = F.broadcast(right) if grid.count() <= broadcast_limit_rows else right.hint("merge")
     left = df.select("*", cycle_index(F.col(ms_col)).alias("_cycle_idx"),
                      grid_index(lat_col, origin[0], step).alias("_iy"),
                      grid_index(lon_col, origin[1], step).alias("_ix"))
+    if grid.count() <= broadcast_limit_rows:
+        right = F.broadcast(right)
+    else:
+        right = right.hint("merge")
+        placeless = F.col("_cycle_idx").isNull() | F.col("_iy").isNull() | F.col("_ix").isNull()
+        nowhere = F.pmod(F.xxhash64(ms_col, lat_col, lon_col), F.lit(NOWHERE_KEYS)) - 2**31
+        left = left.withColumn("_iy", F.when(placeless, nowhere.cast("int")).otherwise(F.col("_iy")))
     return left.join(right, on=KEYS, how="left").drop(*KEYS)
 
 

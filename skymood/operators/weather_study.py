@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymood.functions.geo import grid_index
-from skymood.functions.time import CYCLE_MS, DAY_MS, cycle_index
+from skymood.functions.time import CYCLE_MS, DAY_MS, cycle_index, forecast_cycle
 
 VARIABLES = ["temperature", "pressure", "humidity"]
 PLACE_AND_HOUR = ["iy", "ix", "cycle_hour"]
@@ -187,3 +187,18 @@ def activity_drivers(posts: DataFrame, grid: DataFrame, variables=tuple(VARIABLE
     return posts.sparkSession.createDataFrame(
         [(name, sums.n_cases, explained(chosen)) for name, chosen in (("hour", hour), ("weather", weather), ("both", weather + hour))],
         "factor string, n_cases bigint, r2 double")
+
+
+def forecast_error(predicted: DataFrame) -> DataFrame:
+    """Compare predicted with observed polarity in every forecast cycle.
+
+    Takes rows with ``created_ms``, ``polarity`` and ``predicted_polarity``; those without a
+    prediction take no part. Returns ``cycle``, ``n_posts``, both means, ``error`` (predicted less
+    observed) and ``std_error``, the error to expect from so few posts by chance; null for one post.
+    """
+    used = predicted.where(F.col("predicted_polarity").isNotNull() & F.col("polarity").isNotNull() & F.col("created_ms").isNotNull())
+    apart = F.col("predicted_polarity") - F.col("polarity")
+    return used.groupBy(forecast_cycle("created_ms").alias("cycle")).agg(
+        F.count(F.lit(1)).alias("n_posts"), F.avg("polarity").alias("mean_polarity"),
+        F.avg("predicted_polarity").alias("mean_predicted"), F.avg(apart).alias("error"),
+        (F.stddev_samp(apart) / F.sqrt(F.count(F.lit(1)))).alias("std_error"))

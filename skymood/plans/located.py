@@ -14,6 +14,7 @@ from skymood.operators.maps import mean_map, with_map_cell
 from skymood.operators import weather_study
 from skymood.operators.weather_join import forecast_files, join_weather
 from skymood.plans.sentiment import emoticon_model
+from skymood.plans.weather import score_weather, weather_model
 from skymood.sources import lines as line_parsers
 from skymood.sources.tables import read_table
 from skymood.sources.weather import pivot_weather_grid as _pivot
@@ -138,3 +139,10 @@ def weather_effect_significance(spark: SparkSession, folder: str) -> DataFrame:
 def posting_activity_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the number of located posts the time of day explains, and how much the weather."""
     return weather_study.activity_drivers(parse_geo_lines(spark, folder), _pivot(read_table(spark, folder, "weather_grid")))
+
+
+def mood_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Per forecast cycle: how far the mood predicted from the forecast was from that of the posts
+    written then, and the error that chance alone would give. Only posts with complete weather count."""
+    predicted = score_weather(build_observations(spark, folder), weather_model(spark, folder))
+    return weather_study.forecast_error(predicted)

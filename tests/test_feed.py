@@ -109,5 +109,21 @@ def test_join_weather_nearest_point_and_nulls(spark):
     assert got[5] == (None, None, None)
     assert got[6] == (None, None, None)
     assert got[7] == (280.0, 100100.0, None)
+    merged = join_weather(rows, grid, broadcast_limit_rows=0)
+    assert {r.id: (r.temperature, r.pressure, r.humidity) for r in merged.collect()} == got
     with pytest.raises(ValueError):
         join_weather(rows.withColumn("humidity", F.lit(1.0)), grid)
+
+
+def test_posts_without_a_place_spread_over_the_weather_join(spark):
+    grid = spark.createDataFrame([(dt.datetime(2026, 10, 5), 50.0, 1.0, "Temperature_surface", 280.0)],
+                                 "cycle timestamp, lat double, lon double, variable string, value double")
+    posts = spark.range(4000).selectExpr("cast(null as double) as lat", "cast(null as double) as lon", "1791158400000 + id as created_ms")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_weather(posts, grid, broadcast_limit_rows=0)
+        sizes = [r["count"] for r in joined.where("temperature is null").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(sizes) == 4000 and max(sizes) < 1000

@@ -119,6 +119,18 @@ def test_activity_is_split_between_hour_and_weather(spark):
     assert weather_study.activity_drivers(posts.limit(0), grid).first().r2 is None
 
 
+def test_forecast_errors_equal_direct_means(spark, made):
+    rows = frame(spark, made).withColumn("predicted_polarity", F.when(F.rint(F.col("temperature")) % 7 != 0, F.col("temperature") / 560))
+    used = made[made.temperature.notna() & (made.temperature.round() % 7 != 0)]
+    apart = (used.temperature / 560 - used.polarity).groupby(used.created_ms // (6 * HOUR_MS))
+    got = {int(r.cycle.timestamp()) // 21600: r for r in weather_study.forecast_error(rows).collect()}
+    assert {c: r.n_posts for c, r in got.items()} == apart.size().to_dict()
+    for cycle, row in got.items():
+        assert np.isclose(row.error, apart.mean()[cycle]) and np.isclose(row.error, row.mean_predicted - row.mean_polarity)
+        assert row.std_error is None if row.n_posts == 1 else np.isclose(row.std_error, apart.sem()[cycle])
+    assert weather_study.forecast_error(rows.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_studies_of_the_tables(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
@@ -130,5 +142,7 @@ def test_studies_of_the_tables(spark, data_root, folder_name):
     assert len(lags) == 9 and (lags.groupby("variable").n_posts.nunique() == 1).all() and lags.r.abs().max() <= 1
     effect = located.weather_effect_significance(spark, folder).collect()
     assert all(r.n_posts == len(obs.dropna()) and r.std_error > 0 for r in effect)
+    errors = located.mood_forecast_error(spark, folder).toPandas()
+    assert errors.n_posts.sum() == len(obs.dropna()) and errors.mean_predicted.between(0, 1).all()
     drivers = {r.factor: r.r2 for r in located.posting_activity_drivers(spark, folder).collect()}
     assert 0 <= max(drivers["hour"], drivers["weather"]) <= drivers["both"] + 1e-12 <= 1
