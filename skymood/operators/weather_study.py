@@ -196,9 +196,13 @@ def forecast_error(predicted: DataFrame) -> DataFrame:
     prediction take no part. Returns ``cycle``, ``n_posts``, both means, ``error`` (predicted less
     observed) and ``std_error``, the error to expect from so few posts by chance; null for one post.
     """
-    used = predicted.where(F.col("predicted_polarity").isNotNull() & F.col("polarity").isNotNull() & F.col("created_ms").isNotNull())
+    # Nulls drop out of the sums. A filter on the prediction would move below the network's layers
+    # and repeat them for every path through the network.
     apart = F.col("predicted_polarity") - F.col("polarity")
-    return used.groupBy(forecast_cycle("created_ms").alias("cycle")).agg(
-        F.count(F.lit(1)).alias("n_posts"), F.avg("polarity").alias("mean_polarity"),
-        F.avg("predicted_polarity").alias("mean_predicted"), F.avg(apart).alias("error"),
-        (F.stddev_samp(apart) / F.sqrt(F.count(F.lit(1)))).alias("std_error"))
+    used = predicted.where("created_ms is not null").select(
+        forecast_cycle("created_ms").alias("cycle"), "polarity", "predicted_polarity", apart.alias("apart"))
+    value = lambda name: F.when(F.col("apart").isNotNull(), F.col(name))
+    return used.groupBy("cycle").agg(
+        F.count("apart").alias("n_posts"), F.avg(value("polarity")).alias("mean_polarity"),
+        F.avg(value("predicted_polarity")).alias("mean_predicted"), F.avg("apart").alias("error"),
+        (F.stddev_samp("apart") / F.sqrt(F.count("apart"))).alias("std_error")).where("n_posts > 0")
