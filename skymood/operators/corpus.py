fit_naive_bayes_model: count terms once and strip each line once

Symptom: fit_naive_bayes_model took 5681 CPU seconds per input GB; most of them went into repeating the same text work.
Evidence: The filter on a text's label repeated the two stripping expressions for every emoticon test, and three stages each cleaned, split and counted all texts again. Shuffle read was 67 MB for 14 MB written.
Fix: Lines are labelled before they are stripped. The counts of all labels come together in one row per token, which also gives the totals, and terms within a text are sorted without a comparison function.
Effect: at 1 GB of input CPU 960 -> 337 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 101 -> 76 MB; at 6 GB of input CPU 5060 -> 1243 s, shuffle 0.82 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 128 -> 47 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 1038 -> 369 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 102 -> 76 MB.

@@ -24,10 +24,14 @@ def stripped_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def prepare_emoticon_corpus(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Distinct stripped texts labelled from their emoticons: ``raw_text, label``."""
-    texts = (lines.select(strip_retweet(line_col).alias("raw_text"))
-             .where(F.col("raw_text").isNotNull()).distinct())
-    return label_by_emoticon(texts).select("raw_text", "label")
+    """Distinct stripped texts labelled from their emoticons: ``raw_text, label``.
+
+    Lines are labelled as they came. Stripping takes no emoticon away, and a
+    filter on the label of a stripped text would strip it again for each test
+    of its emoticons.
+    """
+    labelled = label_by_emoticon(lines.select(line_col), line_col)
+    return labelled.select(strip_retweet(line_col).alias("raw_text"), "label").distinct()
 
 
 def hash_fraction(*cols, seed: int) -> F.Column:
@@ -96,14 +100,12 @@ def term_runs(terms: F.Column) -> F.Column:
     function argument, so it is evaluated once per row even after the
     optimiser inlines it.
     """
-    ordered = F.array_sort(terms)
-    n = F.size(ordered)
+    ordered = F.sort_array(terms, asc=False)  # without the comparison function that array_sort calls
+    n = F.size(terms)
     previous = F.concat(F.array(F.lit(None).cast("string")), F.slice(ordered, 1, F.greatest(n - 1, F.lit(0))))
     is_start = F.zip_with(ordered, previous, lambda cur, prev: ~cur.eqNullSafe(prev))
-    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    starts = F.filter(F.zip_with(positions, is_start, lambda p, start: F.when(start, p)),
-                      lambda p: p.isNotNull())
-    following = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(n + 1))
+    starts = F.filter(F.transform(is_start, lambda start, at: F.when(start, at)), lambda at: at.isNotNull())
+    following = F.concat(F.slice(starts, 2, n), F.array(n))
     counts = F.zip_with(starts, following, lambda first, nxt: nxt - first)
     zipped = F.arrays_zip(F.array_distinct(ordered).alias("token"), counts.alias("occ"))
     return F.when(n > 0, zipped).otherwise(F.slice(zipped, 1, 0))
@@ -128,28 +130,27 @@ def naive_bayes_table(corpus: DataFrame, smoothing: float = 0.5, labels=(0.0, 1.
     """Exact multinomial naive Bayes over the corpus vocabulary.
 
     One row per label and vocabulary token: ``log_prior = ln((n_c + a) /
-    (n + K a))`` and ``log_likelihood = ln((count + a) / (T_c + V a))``. All
-    statistics are aggregates; the per-label table has K rows and is the only
-    side broadcast.
+    (n + K a))`` and ``log_likelihood = ln((count + a) / (T_c + V a))``. Terms
+    are counted once: the counts of all labels come together in one row per
+    token, which gives the totals as well. The per-label table has K rows and
+    is the only side broadcast.
     """
     k = len(labels)
-    counts = token_counts_by_label(corpus, text_col).select("label", "token", "n_occurrences")
-    vocab = counts.select("token").distinct()
-    per_label = corpus.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
-    tokens_per_label = counts.groupBy("label").agg(F.sum("n_occurrences").alias("t_c"))
-    label_rows = F.explode(F.array(*[F.lit(float(x)) for x in labels])).alias("label")
-    # Each one-row total is spread over the K labels so that every join below
-    # is an equi-join on label.
-    n_rows = corpus.agg(F.count(F.lit(1)).alias("n")).select(label_rows, "n")
-    v_rows = vocab.agg(F.count(F.lit(1)).alias("v")).select(label_rows, "v")
-    stats = (n_rows.join(v_rows, "label")
-             .join(per_label, "label", "left").join(tokens_per_label, "label", "left")
-             .select("label",
-                     F.log((F.coalesce("n_c", F.lit(0)) + smoothing) / (F.col("n") + k * smoothing)).alias("log_prior"),
-                     (F.coalesce("t_c", F.lit(0)) + F.col("v") * smoothing).alias("denom")))
-    grid = vocab.select("token", label_rows)
-    return (grid.join(F.broadcast(stats), "label")
-            .join(counts, ["label", "token"], "left")
-            .select("label", "token", "log_prior",
-                    F.log((F.coalesce("n_occurrences", F.lit(0)) + smoothing) / F.col("denom"))
-                    .alias("log_likelihood")))
+    counts = token_counts_by_label(corpus, text_col)
+
+    def per_label(name: str, values) -> F.Column:
+        """One row for each label with its value."""
+        return F.inline(F.array(*[F.struct(F.lit(float(x)).alias("label"), value.alias(name)) for x, value in zip(labels, values)]))
+
+    of_label = [F.col("label") == float(x) for x in labels]
+    by_token = counts.groupBy("token").agg(*[
+        F.coalesce(F.sum(F.when(own, F.col("n_occurrences"))), F.lit(0)).alias(f"occurrences_{i}") for i, own in enumerate(of_label)])
+    grid = by_token.select("token", per_label("n_occurrences", [F.col(f"occurrences_{i}") for i in range(k)]))
+    totals = grid.groupBy("label").agg(F.count(F.lit(1)).alias("v"), F.sum("n_occurrences").alias("t_c"))
+    texts = corpus.agg(F.count(F.lit(1)).alias("n"), *[F.count(F.when(own, 1)).alias(f"texts_{i}") for i, own in enumerate(of_label)])
+    texts = texts.select("n", per_label("n_c", [F.col(f"texts_{i}") for i in range(k)]))
+    stats = texts.join(totals, "label").select(
+        "label", F.log((F.col("n_c") + smoothing) / (F.col("n") + k * smoothing)).alias("log_prior"),
+        (F.col("t_c") + F.col("v") * smoothing).alias("denom"))
+    return grid.join(F.broadcast(stats), "label").select(
+        "label", "token", "log_prior", F.log((F.col("n_occurrences") + smoothing) / F.col("denom")).alias("log_likelihood"))

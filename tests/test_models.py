@@ -86,6 +86,25 @@ def test_exact_naive_bayes_table(spark):
         assert row.log_likelihood == pytest.approx(math.log((count + 0.5) / (t_c[label] + 0.5 * len(vocab))))
 
 
+def test_naive_bayes_table_of_odd_labels_and_texts(spark):
+    rows = TRAIN + [("good", None), ("third", 2.0), (None, 0.0), ("the", 1.0), ("good day", 1.0)]
+    table = {(r.label, r.token): r for r in naive_bayes_table(spark.createDataFrame(rows, "raw_text string, label double")).collect()}
+    tokens = {"good", "sun", "day", "bad", "rain", "third", ""}
+    assert table.keys() == {(label, token) for label in (0.0, 1.0) for token in tokens}
+    assert table[0.0, "sun"].log_prior == pytest.approx(math.log(2.5 / 9))
+    assert table[1.0, "good"].log_likelihood == pytest.approx(math.log(4.5 / (7 + 3.5)))
+    assert table[0.0, "third"].log_likelihood == pytest.approx(math.log(0.5 / (4 + 3.5)))
+    assert naive_bayes_table(spark.createDataFrame([], "raw_text string, label double")).count() == 0
+
+
+def test_naive_bayes_table_splits_texts_once(spark):
+    corpus = spark.createDataFrame(TRAIN, "raw_text string, label double")
+    table = naive_bayes_table(corpus)
+    table.collect()
+    ran = table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("Generate explode") == 1
+
+
 def test_network_gradient_matches_finite_differences():
     rng = np.random.default_rng(3)
     layers = [3, 4, 2]

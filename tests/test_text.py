@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skymood.functions import text as tx
-from skymood.functions.lexicon import NEGATIVE_TERMS, POSITIVE_TERMS
+from skymood.functions.lexicon import ALL_TERMS, NEGATIVE_TERMS, POSITIVE_TERMS
 from skymood.operators.corpus import prepare_emoticon_corpus
 
 # Made-up post texts and what each cleaning stage makes of them.
@@ -76,6 +76,19 @@ def test_emoticon_corpus(spark):
     assert got == {("nice :)", 1.0), ("L down :(", 0.0), ("\U0001F60D love", 1.0), ("\U0001F494 sad", 0.0)}
 
 
+def test_stripping_keeps_emoticons(spark):
+    edges = ("RT{}", "RT \n{} \u2028", "\t{}\r\n", " RT{}T")
+    lines = spark.createDataFrame([(edge.format(term), term) for term in ALL_TERMS for edge in edges], "line string, term string")
+    assert lines.where(~tx.strip_retweet("line").contains(F.col("term"))).count() == 0
+    assert not set("".join(ALL_TERMS)) & {"R", "T", *map(chr, range(33))}
+
+
+def test_emoticon_corpus_strips_each_line_once(spark, capsys):
+    capsys.readouterr()
+    prepare_emoticon_corpus(spark.createDataFrame([("RT nice :)",)], "line string")).explain()
+    assert capsys.readouterr().out.count("^RT") == 1
+
+
 def test_term_search_matches_substrings(spark):
     texts = ["x :-)", ":D", ":d", "=)", "☺", "☺x", ":-(", "none", "\U0001F600\U0001F622"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
