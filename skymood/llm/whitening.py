op11_whitening: build the blocks of a matrix once

Symptom: op11_whitening took 1836 CPU seconds per input GB, 257 of them in garbage collection.
Evidence: MLlib reads both sides of a multiplication twice, once for the blocks' sizes and once for their values. Each pass put the blocks together again from single rows, so 333 MB of shuffle were read for 149 MB written.
Fix: The blocks of each matrix stay on the executors' disks until its multiplications are done, and are released then.
Effect: at 0.6 GB of input CPU 304 -> 228 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.20 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 87 -> 87 MB; at 6 GB of input CPU 2651 -> 831 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.97 GB, longest task 94 -> 78 s, peak JVM execution memory of a task 752 -> 752 MB; with hot keys, at 0.6 GB of input CPU 291 -> 225 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.17 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -8,9 +8,12 @@ projects all rows on them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -52,6 +55,22 @@ def numbered(frame: DataFrame, into: str) -> DataFrame:
             .withColumn(into, F.col("_start") + F.col("_id").bitwiseAND((1 << 33) - 1)).drop("_id", "_part", "_start"))
 
 
+@contextmanager
+def _blocks(rows: DataFrame, column: str, n: int, width: int, block_columns: int) -> Iterator[BlockMatrix]:
+    """The matrix of an array column, with row numbers from ``_at``.
+
+    Its blocks stay on the executors' disks until the end: a multiplication
+    reads both sides twice, and would put the blocks together again each time.
+    """
+    rows = rows.select(F.col("_at").alias("index"), array_to_vector(column).alias("vector"))
+    matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(rows, "vector"), n, width).toBlockMatrix(BLOCK_ROWS, block_columns)
+    matrix.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield matrix
+    finally:
+        matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
+
+
 def _product(left: BlockMatrix, right: BlockMatrix, tasks: int = 1) -> BlockMatrix:
     """Multiply, with the inner dimension split over ``tasks``; PySpark's own method can't split it."""
     return BlockMatrix(left._java_matrix_wrapper.call("multiply", right._java_matrix_wrapper._java_model, tasks),
@@ -96,28 +115,26 @@ def whiten(vectors: DataFrame, components: int) -> Whitened | None:
     centred = written(table.select("id", "_at", "vector", difference.alias("difference")).select(
         "id", "_at", deviation.alias("deviation"), F.zip_with(exact, near, lambda a, b: F.coalesce(a, b)).alias("centred")), "centred")
 
-    rows = centred.select(F.col("_at").alias("index"), array_to_vector("centred").alias("vector"))
     block_columns = min(width, BLOCK_COLUMNS)
-    matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(rows, "vector"), n, width).toBlockMatrix(BLOCK_ROWS, block_columns)
-    values, directions = np.linalg.eigh(_scatter(matrix) / n)
-    values, directions = values[::-1], directions[:, ::-1]
-    total = float(values.clip(0).sum())
-    rank = int((values > values[0] * width * np.finfo(float).eps).sum()) if total else 0
-    kept = min(components, rank)
-    if not kept:
-        return Whitened(centred.select("id", "deviation", F.array().cast("array<double>").alias("whitened")), n, values[:0], total, 0.0)
-    scaled = directions[:, :kept] / np.sqrt(values[:kept])
-    parts = [((at // block_columns, 0), Matrices.dense(len(part), kept, part.ravel("F")))
-             for at in range(0, width, block_columns) for part in [scaled[at: at + block_columns]]]
-    whitening = BlockMatrix(spark.sparkContext.parallelize(parts), block_columns, kept, width, kept)
-    projected = _product(matrix, whitening).toIndexedRowMatrix()
-    # Taken as the table that its own ``rows`` starts from, so no row passes through Python.
-    projected = callMLlibFunc("getIndexedRows", projected._java_matrix_wrapper._java_model)
-    projected = written(projected.select(F.col("index").alias("_at"), vector_to_array("vector").alias("whitened")), "projected")
-
-    again = projected.select(F.col("_at").alias("index"), array_to_vector("whitened").alias("vector"))
-    again = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(again, "vector"), n, kept).toBlockMatrix(BLOCK_ROWS, kept)
-    error = float(np.abs(_scatter(again) / n - np.eye(kept)).max())
+    with _blocks(centred, "centred", n, width, block_columns) as matrix:
+        values, directions = np.linalg.eigh(_scatter(matrix) / n)
+        values, directions = values[::-1], directions[:, ::-1]
+        total = float(values.clip(0).sum())
+        rank = int((values > values[0] * width * np.finfo(float).eps).sum()) if total else 0
+        kept = min(components, rank)
+        if not kept:
+            return Whitened(centred.select("id", "deviation", F.array().cast("array<double>").alias("whitened")), n, values[:0], total, 0.0)
+        scaled = directions[:, :kept] / np.sqrt(values[:kept])
+        parts = [((at // block_columns, 0), Matrices.dense(len(part), kept, part.ravel("F")))
+                 for at in range(0, width, block_columns) for part in [scaled[at: at + block_columns]]]
+        whitening = BlockMatrix(spark.sparkContext.parallelize(parts), block_columns, kept, width, kept)
+        projected = _product(matrix, whitening).toIndexedRowMatrix()
+        # Taken as the table that its own ``rows`` starts from, so no row passes through Python.
+        projected = callMLlibFunc("getIndexedRows", projected._java_matrix_wrapper._java_model)
+        projected = written(projected.select(F.col("index").alias("_at"), vector_to_array("vector").alias("whitened")), "projected")
+
+    with _blocks(projected, "whitened", n, kept, kept) as again:
+        error = float(np.abs(_scatter(again) / n - np.eye(kept)).max())
     return Whitened(centred.join(projected, "_at").select("id", "deviation", "whitened"), n, values[:kept], total, error)
 
 

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from skymood.llm import whitening
 from skymood.llm.hard_negatives import mine_hard_negatives, one_bit_codes, product_intervals, random_rotation
 from skymood.llm.line_dedup import keep_bitmaps, keep_lines
 from skymood.llm.whitening import whiten, whitened_components
@@ -44,6 +45,20 @@ def test_whitening_without_rows_or_variance(spark):
     assert [row.deviation for row in whiten(large, 2).rows.collect()] == [None] * 3
 
 
+def test_blocks_are_kept_while_they_are_multiplied(spark, monkeypatch):
+    blocks, levels, scatter = [], [], whitening._scatter
+
+    def noted(matrix):
+        blocks.append(matrix._java_matrix_wrapper._java_model.blocks())
+        levels.append(blocks[-1].getStorageLevel().useDisk())
+        return scatter(matrix)
+
+    monkeypatch.setattr(whitening, "_scatter", noted)
+    whiten(spark.createDataFrame([(i, [i, i * i % 7, 3]) for i in range(20)], "id long, vector array<long>"), 2)
+    assert levels == [True, True]
+    assert not any(kept.getStorageLevel().useDisk() for kept in blocks)
+
+
 def test_products_lie_in_their_intervals():
     rng = np.random.default_rng(4)
     for size in (1, 3, 64, 70):
