@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymood.operators.posts import (
-    LANDED_COLUMNS, count_deliveries, land_partial, merge_deliveries, merge_landed, rejected_posts)
-from skymood.sources.sinks import complete_parts, write_parquet
+    LANDED_COLUMNS, count_deliveries, land_partial, merge_deliveries, merge_landed, reject_reason, rejected_posts)
+from skymood.sources.sinks import complete_parts, numbered_parts, write_parquet
 
 BUCKET_BITS = 48  # of a post id that count up within a bucket
 STORED_COLUMNS = [*LANDED_COLUMNS, "user_id"]
@@ -54,10 +54,14 @@ class _Store:
             self.added[table, None] = folder
             return
         write_parquet(rows.withColumn("bucket", bucket_of("post_id")).hint("rebalance", "bucket"), f"{self.output}/{folder}", ["bucket"])
-        written = {row.bucket for row in self.spark.read.parquet(f"{self.output}/{folder}").select("bucket").distinct().collect()} if buckets else set()
+        written = set(numbered_parts(self.spark, f"{self.output}/{folder}", "bucket="))
         # A bucket may be left without rows.
         self.added |= {(table, bucket): f"{folder}/bucket={bucket}" if bucket in written else None for bucket in buckets}
 
+    def read_new(self, table: str) -> DataFrame:
+        """What this run wrote of a table."""
+        return self.spark.read.parquet(f"{self.output}/{table}/{self.run}")
+
     def commit(self) -> None:
         entries = [(*key, folder) for key, folder in (self.folders | self.added).items() if folder]
         write_parquet(self.spark.createDataFrame(entries, ENTRY).coalesce(1), f"{self.output}/{LIST}{self.version + 1}")
@@ -97,12 +101,12 @@ def land(spark: SparkSession, feed: DataFrame, output: str) -> None:
     """
     store = _Store(spark, output)
     incoming = count_deliveries(feed)
-    buckets = _buckets(incoming)
+    buckets = _buckets(feed.where(reject_reason().isNull()))  # needs no counts
     deliveries = store.read("deliveries", buckets)
     store.write("deliveries", incoming if deliveries is None else merge_deliveries(deliveries, incoming), buckets)
     posts = _with(store.read("posts", buckets), land_partial(feed, STORED_COLUMNS))
     if buckets:
-        counts = spark.read.parquet(f"{output}/deliveries/{store.run}").groupBy("post_id").agg(F.sum("copies").alias("deliveries"))
+        counts = store.read_new("deliveries").groupBy("post_id").agg(F.sum("copies").alias("deliveries"))
         posts = merge_landed(posts, columns=STORED_COLUMNS).drop("deliveries").join(counts, "post_id")
     store.write("posts", respect_notices(posts, store.read(DELETIONS), store.read(REMOVALS)), buckets)
     store.write("quarantine", _with(store.read("quarantine"), rejected_posts(feed)).distinct())
@@ -122,6 +126,8 @@ def apply_notices(spark: SparkSession, deletions: DataFrame, removals: DataFrame
     store.write(DELETIONS, _with(store.read(DELETIONS), deletions).distinct())
     store.write(REMOVALS, _with(store.read(REMOVALS), removals.select("user_id", "up_to_post_id"))
                 .groupBy("user_id").agg(F.max("up_to_post_id").alias("up_to_post_id")))
+    # From here on as stored, so that the given tables are worked out once. Posts respect the earlier notices already.
+    deletions, removals = store.read_new(DELETIONS), store.read_new(REMOVALS)
     posts = store.read("posts")
     if posts is not None:
         withdrawn = posts.where("lat IS NOT NULL OR lon IS NOT NULL").join(removals, "user_id").where("post_id <= up_to_post_id")

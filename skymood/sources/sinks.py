@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +27,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def complete_parts(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers of the subfolders ``<prefix><number>`` that were written to the end, ascending."""
+def numbered_parts(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the subfolders ``<prefix><number>``, ascending. Only names are listed."""
     if not path_exists(spark, path):
         return []
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
     names = [status.getPath().getName() for status in found]
-    return sorted(int(name[len(prefix):]) for name in names
-                  if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/_SUCCESS"))
+    return sorted(int(name[len(prefix):]) for name in names if re.fullmatch(f"{re.escape(prefix)}-?[0-9]+", name))
+
+
+def complete_parts(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the subfolders ``<prefix><number>`` that were written to the end, ascending."""
+    return [number for number in numbered_parts(spark, path, prefix) if path_exists(spark, f"{path}/{prefix}{number}/_SUCCESS")]
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -106,6 +106,39 @@ def test_notices_hold_when_posts_arrive_again(spark):
         landing.land(spark, feed(posts), out)
 
 
+def test_notices_are_worked_out_once(spark):
+    out, worked_out = fresh_work_path(spark, "landed"), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(number):
+        worked_out.add(1)
+        return number
+
+    # Made-up posts with a negative id, which is in a bucket of its own, and rows that can't be landed.
+    posts = [(p, 1, T0, made, 7, "en", text, {"lat": 1.0, "lon": 2.0}, None)
+             for p, made, text in ((-5, 1, "t"), (3, 1, "t"), (4, 1, "t"), (None, 1, "t"), (1 << 60, None, "t"), (1 << 61, 1, None))]
+    landing.land(spark, spark.createDataFrame(posts, POST_FEED_SCHEMA), out)
+    assert {key for key in landing._Store(spark, out).folders if key[0] == "posts"} == {("posts", -1), ("posts", 0)}
+    deletions = spark.createDataFrame([(3,), (9,)], "id long").select(seen("id").alias("post_id"))
+    removals = spark.createDataFrame([(7, -5), (None, 4)], "user_id long, id long").select("user_id", seen("id").alias("up_to_post_id"))
+    landing.apply_notices(spark, deletions, removals, out)
+    assert sorted((r.post_id, r.lat) for r in read_landed(spark, out).collect()) == [(-5, None), (4, 1.0)]
+    # A filter on the ids may call the function a second time for the same row.
+    assert worked_out.value <= 2 * 2 + 2
+    landing.apply_notices(spark, deletions.limit(0), removals.limit(0), out)
+    assert sorted((r.post_id, r.lat) for r in read_landed(spark, out).collect()) == [(-5, None), (4, 1.0)]
+
+
+def test_notices_before_any_post(spark):
+    out = fresh_work_path(spark, "landed")
+    none = spark.createDataFrame([], "post_id long"), spark.createDataFrame([], "user_id long, up_to_post_id long")
+    landing.apply_notices(spark, *none, out)
+    # A made-up post.
+    landing.land(spark, spark.createDataFrame([(3, 1, T0, 1, 7, "en", "t", {"lat": 1.0, "lon": 2.0}, None)], POST_FEED_SCHEMA), out)
+    landing.apply_notices(spark, *none, out)
+    assert [(r.post_id, r.lat) for r in read_landed(spark, out).collect()] == [(3, 1.0)]
+
+
 def test_map_job_folds_lines_by_file_name(spark):
     export = fresh_work_path(spark, "export")
     # Made-up points of one cell; the second file is longer, and Spark reads it first.
